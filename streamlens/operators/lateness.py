@@ -8,8 +8,9 @@ The clock is a running maximum in offset order. Running it as one window
 over a whole partition would put a partition (which may hold a large share
 of all rows) into one task, so it runs in two levels instead:
 
-1. Rows are hash-partitioned by (topic, partition, offset block); copies are
-   dropped in the same exchange and a running maximum runs inside each block.
+1. Rows are hash-partitioned by (topic, partition, offset block); copies
+   (identical rows) are dropped without another exchange and a running
+   maximum runs inside each block.
 2. The per-block maxima (one row per block) get an exclusive running maximum
    over the blocks of each partition, joined back on the block key. The large
    side is already partitioned by that key, so only the small side moves.
@@ -51,7 +52,7 @@ def flag_late_events(events: DataFrame, size_ms: int = TREND_WINDOW_MS,
     block_key = PARTITION + ["_block"]
     rows = (events.withColumn("_block", F.floor(F.col("log_offset") / F.lit(block_offsets)))
             .repartition(*block_key)
-            .dropDuplicates(block_key + ["log_offset"])
+            .distinct()
             .withColumn("_ts_ms", F.unix_millis("ts")))
     in_block = Window.partitionBy(*block_key).orderBy("log_offset").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

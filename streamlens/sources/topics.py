@@ -73,17 +73,24 @@ def read_products(spark: SparkSession, path: str) -> DataFrame:
     """Read the product catalog; repeated rows of a product_id count once."""
     return (spark.read.schema(PRODUCT_SCHEMA).parquet(path)
             .where(F.col("product_id").isNotNull())
-            .dropDuplicates(["product_id"]))
+            .distinct())
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
     """Keep one copy of each record identity.
 
-    Copies of a record are identical, so any column derived from a record is
-    identical across its copies too; callers project to the columns they need
-    before this step to keep the shuffle narrow.
+    Copies of a record are identical, so every column derived from a record
+    is identical across its copies and a plain ``distinct`` over the
+    projected columns drops exactly the copies. Unlike ``dropDuplicates`` on
+    the identity (which keeps ``first`` of each string column and so falls
+    back to a sort-based aggregate), this is a hash aggregate with a
+    map-side partial step. Callers project to the columns they need first,
+    so the shuffle carries narrow rows. ``df`` must hold the identity columns.
     """
-    return df.dropDuplicates(RECORD_ID)
+    missing = [c for c in RECORD_ID if c not in df.columns]
+    if missing:
+        raise ValueError(f"record identity columns missing: {missing}")
+    return df.distinct()
 
 
 def decode_utf8(col: Column | str) -> Column:

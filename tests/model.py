@@ -109,3 +109,20 @@ def replay(events_, size_ms=10_000):
             clock = e["ts_ms"] if clock is None else max(clock, e["ts_ms"])
             start = e["ts_ms"] - e["ts_ms"] % size_ms
             yield e, start, clock, start + size_ms <= clock
+
+
+def products(path):
+    """Distinct products: product_id -> description."""
+    return {r["product_id"]: r["description"] for r in load(path) if r["product_id"] is not None}
+
+
+def best_product(query: str, catalog: dict):
+    """(product_id, shared) of the best match, by brute force over every product."""
+    words = set(query.split(" "))
+    best = None
+    for pid, desc in catalog.items():
+        pwords = set(clean(desc).split(" ")) - {""} if desc else set()
+        shared = len(words & pwords)
+        if shared and (best is None or (-shared, pid) < (-best[1], best[0])):
+            best = (pid, shared)
+    return best
