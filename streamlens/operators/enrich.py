@@ -5,11 +5,22 @@ number of words of q that occur in p's cleaned description. Each distinct
 query resolves to the product with the largest shared count, ties going to
 the smallest product_id; with no shared word there is no match.
 
-The match is computed over distinct queries and distinct catalog word sets:
-products with the same word set share every count, so only the smallest id
-of each set can win and the others never enter the join. Queries are
-hash-partitioned by text once (by the distinct); exploding, the checked
-broadcast join and both aggregations keep that partitioning.
+Joining queries to products on each shared word would emit every (query,
+product) pair of a common word, which grows with the product of the two
+sides. Instead both sides are keyed by word *sets*:
+
+* every non-empty subset T of a product's word set maps to the smallest
+  product_id whose words include T (one row per distinct T after a
+  partial aggregation);
+* every non-empty subset of a query's catalog words looks itself up.
+
+A product sharing m words with q contains exactly the m-subset of q's words
+it shares, so the largest subset found is the best shared count and its
+smallest product_id breaks ties. The join emits at most 2^n - 1 rows per
+query of n catalog words, however many products share them. Word sets
+longer than ``SUBSET_MAX_WORDS`` (pasted texts, long descriptions) are
+matched by the per-word join instead, restricted to those rare rows, so the
+result stays exact.
 """
 
 from __future__ import annotations
@@ -17,22 +28,68 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.operators.joins import join_checked
-from streamlens.operators.search import catalog_keywords
+from streamlens.operators.search import normalize
 from streamlens.settings import BROADCAST_MAX_ROWS
 
 MATCH_COLUMNS = ["query", "product_id", "description", "shared_words"]
 
+# Word sets up to this size are matched through their subsets (at most
+# 2^10 - 1 = 1023 keys per set); longer ones through the per-word join.
+SUBSET_MAX_WORDS = 10
+
+
+def _subsets(words: str) -> Column:
+    """All non-empty subsets of the sorted word array column ``words``, as (key, size).
+
+    Subset m of n words keeps the words whose bit is set in m, for m from 1
+    to 2^n - 1; the key is the subset's words joined by spaces.
+    """
+    chosen = F.expr(f"transform(sequence(1, shiftleft(1, size({words})) - 1), "
+                    f"m -> filter({words}, (w, i) -> (shiftright(m, i) & 1) = 1))")
+    return F.transform(chosen, lambda t: F.struct(F.array_join(t, " ").alias("key"),
+                                                  F.size(t).alias("size")))
+
+
+def catalog_word_sets(products: DataFrame) -> DataFrame:
+    """(words, product_id, description) for each distinct cleaned word set.
+
+    Products with the same word set share every count, so only the smallest
+    id of each set can ever win; its stored description comes along.
+    ``products`` holds one row per product_id.
+    """
+    cleaned = normalize(products.select("product_id", "description",
+                                        F.col("description").alias("text")), "text")
+    per_product = cleaned.select("product_id", "description",
+                                 F.array_sort(F.split("text", " ")).alias("words"))
+    best = per_product.groupBy("words").agg(F.min(F.struct("product_id", "description")).alias("p"))
+    return best.select("words", "p.product_id", "p.description")
+
 
 def catalog_word_index(products: DataFrame) -> DataFrame:
     """(product_id, word) for the smallest product_id of each distinct cleaned word set."""
-    words = catalog_keywords(products)
-    sets = words.groupBy("product_id").agg(F.array_sort(F.collect_list("word")).alias("words"))
-    winners = sets.groupBy("words").agg(F.min("product_id").alias("product_id"))
-    return winners.select("product_id", F.explode("words").alias("word"))
+    return catalog_word_sets(products).select("product_id", F.explode("words").alias("word"))
+
+
+def _best(candidates: DataFrame) -> DataFrame:
+    """Per query, the candidate with the most shared words, then the smallest product_id."""
+    best = candidates.groupBy("query").agg(
+        F.min(F.struct((-F.col("shared")).alias("neg"), "product_id")).alias("best"))
+    return best.select("query", F.col("best.product_id").alias("product_id"),
+                       (-F.col("best.neg")).cast("int").alias("shared"))
+
+
+def _sized(df: DataFrame, bound: int, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when its proven row bound is within ``max_rows``."""
+    return F.broadcast(df) if bound <= max_rows else df
+
+
+def _word_join(query_words: DataFrame, index: DataFrame) -> DataFrame:
+    """Candidates by the per-word join: (query, product_id, shared)."""
+    pairs = query_words.join(index, "word")
+    return pairs.groupBy("query", "product_id").agg(F.count(F.lit(1)).alias("shared"))
 
 
 def match_queries(queries: DataFrame, products: DataFrame,
@@ -41,21 +98,52 @@ def match_queries(queries: DataFrame, products: DataFrame,
 
     Returns query, product_id, description (as stored), shared_words (0 and
     nulls without a match). ``products`` holds one row per product_id.
+
+    One small aggregation over the catalog's word sets proves the row count
+    of every catalog-side table used below; each is broadcast only when its
+    bound is within ``max_broadcast_rows`` and shuffle-joined otherwise.
     """
     distinct = queries.select("query").distinct()
-    words = distinct.select("query", F.explode(F.split("query", " ")).alias("word"))
-    pairs = join_checked(words, catalog_word_index(products), "word",
-                         max_rows=max_broadcast_rows)
-    shared = pairs.groupBy("query", "product_id").agg(F.count(F.lit(1)).alias("shared"))
-    best = shared.groupBy("query").agg(
-        F.min(F.struct((-F.col("shared")).alias("neg"), "product_id")).alias("best"))
-    best = best.select("query", F.col("best.product_id").alias("product_id"),
-                       (-F.col("best.neg")).cast("int").alias("shared_words"))
-    matched = distinct.join(best, "query", "left")
-    described = join_checked(matched, products.select("product_id", "description"),
-                             "product_id", "left", max_rows=max_broadcast_rows)
-    return described.select("query", "product_id", "description",
-                            F.coalesce("shared_words", F.lit(0)).alias("shared_words"))
+    sets = catalog_word_sets(products).withColumn("n", F.size("words"))
+    short = F.col("n") <= SUBSET_MAX_WORDS
+    bounds = sets.agg(
+        F.count(F.lit(1)).alias("sets"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("words"),
+        F.coalesce(F.sum(F.when(short, F.expr("shiftleft(1L, n) - 1"))),
+                   F.lit(0)).alias("subsets"),
+    ).first()
+
+    vocabulary = _sized(sets.select(F.explode("words").alias("word")).distinct(),
+                        bounds["words"], max_broadcast_rows)
+    query_words = distinct.select("query", F.explode(F.split("query", " ")).alias("word"))
+    known = query_words.join(vocabulary, "word", "left_semi")
+    per_query = known.groupBy("query").agg(F.array_sort(F.collect_list("word")).alias("words"))
+    short_q = per_query.where(F.size("words") <= SUBSET_MAX_WORDS)
+    long_q = per_query.where(F.size("words") > SUBSET_MAX_WORDS)
+
+    subset_owner = _sized(
+        sets.where(short).select("product_id", F.inline(_subsets("words")))
+        .groupBy("key").agg(F.min("product_id").alias("product_id")),
+        bounds["subsets"], max_broadcast_rows)
+    by_subset = (short_q.select("query", F.inline(_subsets("words")))
+                 .join(subset_owner, "key")
+                 .select("query", "product_id", F.col("size").alias("shared")))
+
+    long_index = _sized(sets.where(~short).select("product_id", F.explode("words").alias("word")),
+                        bounds["words"], max_broadcast_rows)
+    by_long_product = _word_join(short_q.select("query", F.explode("words").alias("word")),
+                                 long_index)
+    full_index = _sized(sets.select("product_id", F.explode("words").alias("word")),
+                        bounds["words"], max_broadcast_rows)
+    by_long_query = _word_join(long_q.select("query", F.explode("words").alias("word")),
+                               full_index)
+
+    best = _best(by_subset.unionByName(by_long_product).unionByName(by_long_query))
+    described = best.join(_sized(sets.select("product_id", "description"), bounds["sets"],
+                                 max_broadcast_rows), "product_id", "left")
+    return distinct.join(described, "query", "left").select(
+        "query", "product_id", "description",
+        F.coalesce("shared", F.lit(0)).cast("int").alias("shared_words"))
 
 
 class ProductLookup:

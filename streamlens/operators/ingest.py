@@ -41,6 +41,11 @@ def parse_search_records(records: DataFrame) -> DataFrame:
     Output columns: topic, partition_id, log_offset, msg_key (text),
     msg_value (raw bytes), ts, payload_ts, user_id, query, hint_present,
     hint_product_id, hint_description, reason.
+
+    The typed columns come out of a one-row generator over the parsed
+    payload. Filters on them (validity, empty queries) therefore stay above
+    the parse instead of being pushed below it with the parse inlined, so
+    each record is parsed exactly once.
     """
     text = F.col("msg_value").cast("string")
     step = records.select(
@@ -79,8 +84,7 @@ def parse_search_records(records: DataFrame) -> DataFrame:
     payload_ts = (F.when(F.col("_ts_kind") == "BIGINT", _field(payload, "$.timestamp", "bigint"))
                   .when(F.col("_ts_kind") == "STRING", F.col("_ts_text").try_cast("bigint"))
                   .otherwise(F.lit(0).cast("bigint")))
-    return step.select(
-        "topic", "partition_id", "log_offset", "msg_key", "msg_value", "ts",
+    typed = F.struct(
         payload_ts.alias("payload_ts"),
         _field(payload, "$.userId", "string").alias("user_id"),
         _field(payload, "$.query", "string").alias("query"),
@@ -89,6 +93,8 @@ def parse_search_records(records: DataFrame) -> DataFrame:
         _field(payload, "$.productData.description", "string").alias("hint_description"),
         reason.alias("reason"),
     )
+    return step.select("topic", "partition_id", "log_offset", "msg_key", "msg_value", "ts",
+                       F.inline(F.array(typed)))
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlens.session import cut_lineage
 from streamlens.settings import CLOCK_BLOCK_OFFSETS, TREND_WINDOW_MS
 
 PARTITION = ["topic", "partition_id"]
@@ -42,18 +43,25 @@ def with_window(df: DataFrame, size_ms: int = TREND_WINDOW_MS, ts: str = "ts") -
 
 
 def flag_late_events(events: DataFrame, size_ms: int = TREND_WINDOW_MS,
-                     block_offsets: int = CLOCK_BLOCK_OFFSETS) -> DataFrame:
+                     block_offsets: int = CLOCK_BLOCK_OFFSETS,
+                     materialize: bool = True) -> DataFrame:
     """Drop copies and flag late events.
 
     ``events`` holds the counted events (non-empty cleaned query) with
     topic, partition_id, log_offset and ts, possibly with copies. Adds
-    window_start, window_end, stream_time and late.
+    window_start, window_end, stream_time and late. With ``materialize`` the
+    deduplicated events are checkpointed (eagerly) before the two passes.
     """
     block_key = PARTITION + ["_block"]
     rows = (events.withColumn("_block", F.floor(F.col("log_offset") / F.lit(block_offsets)))
             .repartition(*block_key)
             .distinct()
             .withColumn("_ts_ms", F.unix_millis("ts")))
+    if materialize:
+        # Both the in-block pass and the block maxima read these rows; writing
+        # them once to the shared checkpoint folder keeps the input from being
+        # parsed twice and cuts the lineage. The block partitioning is kept.
+        rows = cut_lineage(rows)
     in_block = Window.partitionBy(*block_key).orderBy("log_offset").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_run_max", F.max("_ts_ms").over(in_block))

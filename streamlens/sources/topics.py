@@ -35,24 +35,63 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+SPREAD_MIN_BYTES = 2 << 20
+
+
+def _total_bytes(spark: SparkSession, files: list[str]) -> int:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in files:
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None,
+                       min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Spread a read of few, large files over at least ``min_partitions`` tasks.
+
+    A Parquet row group is never split, so a capture stored as one file is
+    scanned, parsed and cleaned by a single task. When the read covers fewer
+    files than the session's default parallelism but at least ``min_bytes``,
+    the rows are dealt round-robin to that many partitions before any per-row
+    work. Inputs of many files are left as they are (no extra shuffle), and
+    so are tiny ones, where one task is cheaper than a shuffle.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if len(files) < target and _total_bytes(spark, files) >= min_bytes:
+        return df.repartition(target)
+    return df
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read a capture of topic records with the fixed record schema."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(path)
+    return spread_small_input(spark.read.schema(RECORD_SCHEMA).parquet(path))
 
 
 def read_records_stream(spark: SparkSession, path: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        spread_partitions: int | None = None) -> DataFrame:
     """Read topic records as a stream from a folder (or glob) of capture files.
 
     A single capture file is streamed through a glob that matches it, since a
-    file source watches folders.
+    file source watches folders. Replayed capture files are few and large
+    (one row group each), so each micro-batch is dealt round-robin over
+    ``spread_partitions`` tasks (default: the session's parallelism; 0 keeps
+    the file split). A live Kafka source spreads by its topic partitions
+    instead (``minPartitions``).
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.endswith(".parquet"):
         path = path + "*"
-    return reader.parquet(path)
+    stream = reader.parquet(path)
+    target = spark.sparkContext.defaultParallelism if spread_partitions is None else spread_partitions
+    return stream.repartition(target) if target else stream
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
@@ -71,7 +110,7 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
 
 def read_products(spark: SparkSession, path: str) -> DataFrame:
     """Read the product catalog; repeated rows of a product_id count once."""
-    return (spark.read.schema(PRODUCT_SCHEMA).parquet(path)
+    return (spread_small_input(spark.read.schema(PRODUCT_SCHEMA).parquet(path))
             .where(F.col("product_id").isNotNull())
             .distinct())
 

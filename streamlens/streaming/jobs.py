@@ -143,7 +143,13 @@ def start_enrich_events(events: DataFrame, catalog: DataFrame, output: str, chec
     sink = BatchFolderSink(output)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        sink.write(enrich_batch(batch, catalog), batch_id)
+        # Matching runs actions of its own (size checks); keep the batch so the
+        # source and the deduplication state are read once per batch.
+        batch = batch.persist()
+        try:
+            sink.write(enrich_batch(batch, catalog), batch_id)
+        finally:
+            batch.unpersist()
 
     writer = (drop_redelivered(events).writeStream.foreachBatch(per_batch)
               .option("checkpointLocation", checkpoint))
