@@ -265,6 +265,11 @@ def _emit_increments(min_count: int, window_ms: int):
         if state.hasTimedOut:
             state.remove()
             return
+        if not state.exists and start_ms + window_ms <= state.getCurrentWatermarkMs():
+            # The window closed (and its state was dropped) before these rows
+            # arrived: they are late, and counting them again would re-emit
+            # counts already published.
+            return
         seen = int(state.get[0]) if state.exists else 0
         now = seen + sum(len(b) for b in batches)
         state.update((now,))

@@ -126,3 +126,8 @@ def best_product(query: str, catalog: dict):
         if shared and (best is None or (-shared, pid) < (-best[1], best[0])):
             best = (pid, shared)
     return best
+
+
+def to_datetime(ms: int):
+    """Naive UTC datetime of epoch milliseconds, as collected timestamps come back."""
+    return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
