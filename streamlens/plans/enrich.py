@@ -76,3 +76,29 @@ def search_event_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.select("partition_id", "log_offset", "msg_key", search_event_json(
         "payload_ts", "user_id", "query", "hint_product_id", "hint_description",
         has_product=F.col("hint_present")).alias("msg_value"))
+
+
+def query_vocabulary(events: DataFrame, catalog: DataFrame, min_frequency: int = 20) -> DataFrame:
+    """Recognized words with their search frequency: catalog words and frequent query words."""
+    from streamlens.operators.search import catalog_keywords as index
+    searched = (events.select(F.explode(F.split("query", " ")).alias("word"))
+                .groupBy("word").agg(F.count(F.lit(1)).alias("frequency")))
+    in_catalog = index(catalog).select("word").distinct().withColumn("in_catalog", F.lit(True))
+    both = searched.join(in_catalog, "word", "full")
+    return both.where(F.col("in_catalog") | (F.col("frequency") >= min_frequency)).select(
+        "word", F.coalesce("frequency", F.lit(0)).alias("frequency"))
+
+
+def query_typo_correction(spark: SparkSession, data_dir: str, min_frequency: int = 20) -> DataFrame:
+    """Cleaned events with unrecognized words replaced by close vocabulary words or discarded."""
+    from streamlens.operators.typos import correct_queries
+    from streamlens.session import cut_lineage
+    # The cleaned events feed the vocabulary, the unknown words and the final
+    # rebuild; materializing them once keeps the raw log from being parsed
+    # for each of those.
+    events = cut_lineage(normalized_events(spark, data_dir).select(
+        "partition_id", "log_offset", "msg_key", "ts", "user_id", "query"))
+    vocabulary = query_vocabulary(events, products(spark, data_dir), min_frequency)
+    return correct_queries(events, vocabulary).select(
+        "partition_id", "log_offset", "msg_key", "ts", "user_id", "query", "original_query",
+        "replaced", "discarded")

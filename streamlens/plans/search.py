@@ -138,3 +138,10 @@ def trend_changelog_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changelog as windowed-key records, one per emitted update."""
     return _encoded(trending_changelog(spark, data_dir)).select(
         "keyword", "window_start", "count", "key_hex", "value_hex")
+
+
+def trending_keywords_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trending keywords with count-min sketch estimates (never below the exact count)."""
+    from streamlens.operators.sketch import estimate_trends
+    on_time = flagged_events(spark, data_dir).where(~F.col("late"))
+    return estimate_trends(explode_keywords(on_time, keep=["window_start", "window_end"]))
