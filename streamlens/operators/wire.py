@@ -33,6 +33,21 @@ def decode_trends(records: DataFrame, window_ms: int = TREND_WINDOW_MS) -> DataF
             .withColumn("count", bytes_long("msg_value")))
 
 
+def _considered(records: DataFrame) -> DataFrame:
+    return records.where(F.coalesce(
+        _key_ok() & (F.col("msg_value").isNull() | (F.length("msg_value") == 8)), F.lit(False)))
+
+
+def latest_per_key_with_order(records: DataFrame) -> DataFrame:
+    """(msg_key, entry): each key's latest record as a struct ordered by record order.
+
+    ``entry`` is (record_ts, partition_id, log_offset, msg_value); the
+    largest entry is the latest record. Deletions (null values) are kept.
+    """
+    entry = F.struct("record_ts", "partition_id", "log_offset", "msg_value")
+    return _considered(records).groupBy("msg_key").agg(F.max(entry).alias("entry"))
+
+
 def latest_per_key(records: DataFrame) -> DataFrame:
     """The latest record of each raw key, by (record_ts, partition_id, log_offset).
 
@@ -40,8 +55,6 @@ def latest_per_key(records: DataFrame) -> DataFrame:
     are ignored. Keys whose latest value is null (a deletion) have no row.
     The aggregation is partial per task, so a busy key is combined early.
     """
-    considered = records.where(F.coalesce(
-        _key_ok() & (F.col("msg_value").isNull() | (F.length("msg_value") == 8)), F.lit(False)))
-    latest = considered.groupBy("msg_key").agg(
+    latest = _considered(records).groupBy("msg_key").agg(
         F.max_by("msg_value", F.struct("record_ts", "partition_id", "log_offset")).alias("msg_value"))
     return latest.where(F.col("msg_value").isNotNull())

@@ -8,11 +8,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "streamlens",
+def build_session(master: str | None = "local[*]", app_name: str = "streamlens",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Build a session with the settings the jobs expect (UTC, AQE on, UI off)."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
