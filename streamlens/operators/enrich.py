@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.operators.search import normalize
+from streamlens.session import cut_lineage
 from streamlens.settings import BROADCAST_MAX_ROWS
 
 MATCH_COLUMNS = ["query", "product_id", "description", "shared_words"]
@@ -104,7 +105,10 @@ def match_queries(queries: DataFrame, products: DataFrame,
     bound is within ``max_broadcast_rows`` and shuffle-joined otherwise.
     """
     distinct = queries.select("query").distinct()
-    sets = catalog_word_sets(products).withColumn("n", F.size("words"))
+    # The word sets (one row per distinct catalog word set) feed five
+    # branches below; they are written once instead of re-derived from the
+    # product table by each branch.
+    sets = cut_lineage(catalog_word_sets(products).withColumn("n", F.size("words")), "word-sets")
     short = F.col("n") <= SUBSET_MAX_WORDS
     bounds = sets.agg(
         F.count(F.lit(1)).alias("sets"),
@@ -113,12 +117,16 @@ def match_queries(queries: DataFrame, products: DataFrame,
                    F.lit(0)).alias("subsets"),
     ).first()
 
-    vocabulary = _sized(sets.select(F.explode("words").alias("word")).distinct(),
-                        bounds["words"], max_broadcast_rows)
+    vocabulary = _sized(sets.select(F.explode("words").alias("word")).distinct()
+                        .withColumn("known", F.lit(True)), bounds["words"], max_broadcast_rows)
+    # Each distinct query with its words that occur in the catalog (sorted;
+    # empty when none do). Four branches read it, so it is written once.
     query_words = distinct.select("query", F.explode(F.split("query", " ")).alias("word"))
-    known = query_words.join(vocabulary, "word", "left_semi")
-    per_query = known.groupBy("query").agg(F.array_sort(F.collect_list("word")).alias("words"))
-    short_q = per_query.where(F.size("words") <= SUBSET_MAX_WORDS)
+    per_query = cut_lineage(
+        query_words.join(vocabulary, "word", "left").groupBy("query").agg(
+            F.array_sort(F.collect_list(F.when(F.col("known"), F.col("word")))).alias("words")),
+        "query-words")
+    short_q = per_query.where((F.size("words") > 0) & (F.size("words") <= SUBSET_MAX_WORDS))
     long_q = per_query.where(F.size("words") > SUBSET_MAX_WORDS)
 
     subset_owner = _sized(
@@ -141,7 +149,7 @@ def match_queries(queries: DataFrame, products: DataFrame,
     best = _best(by_subset.unionByName(by_long_product).unionByName(by_long_query))
     described = best.join(_sized(sets.select("product_id", "description"), bounds["sets"],
                                  max_broadcast_rows), "product_id", "left")
-    return distinct.join(described, "query", "left").select(
+    return per_query.select("query").join(described, "query", "left").select(
         "query", "product_id", "description",
         F.coalesce("shared", F.lit(0)).cast("int").alias("shared_words"))
 

@@ -13,6 +13,7 @@ from streamlens.operators.ingest import valid_events
 from streamlens.operators.joins import join_checked
 from streamlens.operators.search import catalog_keywords as index_catalog
 from streamlens.plans.search import counted_events, normalized_events, parsed_search_records
+from streamlens.session import cut_lineage
 from streamlens.sources.topics import distinct_records, read_products, table_path
 
 ENRICHED_COLUMNS = ["partition_id", "log_offset", "msg_key", "ts", "user_id", "query",
@@ -54,17 +55,21 @@ def enrich_events(events: DataFrame, catalog: DataFrame,
 
 
 def search_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned search events with their best-matching product, as keyed JSON records."""
-    events = normalized_events(spark, data_dir)
-    return enrich_events(events, products(spark, data_dir),
-                         counted_events(spark, data_dir)).select(*ENRICHED_COLUMNS)
+    """Cleaned search events with their best-matching product, as keyed JSON records.
+
+    The cleaned events feed both the distinct queries of the match and the
+    final join, so they are materialized once (narrow rows, lineage cut)
+    rather than parsed from the raw log twice.
+    """
+    events = cut_lineage(normalized_events(spark, data_dir))
+    return enrich_events(events, products(spark, data_dir)).select(*ENRICHED_COLUMNS)
 
 
 def search_enrich_service(spark: SparkSession, data_dir: str,
                           make_lookup: Callable[[], ProductLookup] = NoProductLookup) -> DataFrame:
     """Cleaned events enriched through a lookup service (the shipped one finds nothing)."""
-    events = normalized_events(spark, data_dir)
-    answers = lookup_products(counted_events(spark, data_dir), make_lookup)
+    events = cut_lineage(normalized_events(spark, data_dir))
+    answers = lookup_products(events, make_lookup)
     joined = join_checked(events, answers, "query", "left", materialize=True)
     return joined.select("partition_id", "log_offset", "query", "product_id",
                          "product_description")
@@ -92,7 +97,6 @@ def query_vocabulary(events: DataFrame, catalog: DataFrame, min_frequency: int =
 def query_typo_correction(spark: SparkSession, data_dir: str, min_frequency: int = 20) -> DataFrame:
     """Cleaned events with unrecognized words replaced by close vocabulary words or discarded."""
     from streamlens.operators.typos import correct_queries
-    from streamlens.session import cut_lineage
     # The cleaned events feed the vocabulary, the unknown words and the final
     # rebuild; materializing them once keeps the raw log from being parsed
     # for each of those.

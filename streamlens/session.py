@@ -61,10 +61,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize a DataFrame in the shared checkpoint folder.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialize a DataFrame as a Parquet table in the shared folder and read it back.
 
-    Reliable checkpoints survive the loss of executors, unlike cached blocks.
+    The table survives the loss of executors (unlike cached blocks), is
+    written by a single job (a reliable RDD checkpoint of an un-persisted
+    plan computes it twice), and its file sizes give the planner real
+    statistics. Each call writes a new folder; tables are left in place for
+    the DataFrames that read them.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
