@@ -93,62 +93,77 @@ def _word_join(query_words: DataFrame, index: DataFrame) -> DataFrame:
     return pairs.groupBy("query", "product_id").agg(F.count(F.lit(1)).alias("shared"))
 
 
-def match_queries(queries: DataFrame, products: DataFrame,
-                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Best catalog product for each distinct query in ``queries.query``.
+class CatalogIndex:
+    """The catalog side of matching, built once per job and reusable across micro-batches.
 
-    Returns query, product_id, description (as stored), shared_words (0 and
-    nulls without a match). ``products`` holds one row per product_id.
+    Holds the distinct word sets (written once to the shared folder), the
+    subset keys of the short ones, and row bounds proven by one aggregation:
+    each catalog-side table is broadcast only when its bound is within
+    ``max_broadcast_rows`` and shuffle-joined otherwise.
+    """
 
-    One small aggregation over the catalog's word sets proves the row count
-    of every catalog-side table used below; each is broadcast only when its
-    bound is within ``max_broadcast_rows`` and shuffle-joined otherwise.
+    def __init__(self, products: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS):
+        self.max_rows = max_broadcast_rows
+        self.sets = cut_lineage(catalog_word_sets(products).withColumn("n", F.size("words")),
+                                "word-sets")
+        self._short = F.col("n") <= SUBSET_MAX_WORDS
+        self.bounds = self.sets.agg(
+            F.count(F.lit(1)).alias("sets"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("words"),
+            F.coalesce(F.sum(F.when(self._short, F.expr("shiftleft(1L, n) - 1"))),
+                       F.lit(0)).alias("subsets"),
+        ).first()
+        self.subset_owner = _sized(cut_lineage(
+            self.sets.where(self._short).select("product_id", F.inline(_subsets("words")))
+            .groupBy("key").agg(F.min("product_id").alias("product_id")), "subset-keys"),
+            self.bounds["subsets"], self.max_rows)
+
+    def vocabulary(self) -> DataFrame:
+        return _sized(self.sets.select(F.explode("words").alias("word")).distinct()
+                      .withColumn("known", F.lit(True)), self.bounds["words"], self.max_rows)
+
+    def word_index(self, long_only: bool) -> DataFrame:
+        sets = self.sets.where(~self._short) if long_only else self.sets
+        return _sized(sets.select("product_id", F.explode("words").alias("word")),
+                      self.bounds["words"], self.max_rows)
+
+    def descriptions(self) -> DataFrame:
+        return _sized(self.sets.select("product_id", "description"), self.bounds["sets"],
+                      self.max_rows)
+
+
+def match_queries(queries: DataFrame, catalog: DataFrame | CatalogIndex,
+                  max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+                  materialize: bool = True) -> DataFrame:
+    """Best catalog product for each distinct query in ``queries.query``.
+
+    ``catalog`` is the product table (one row per product_id) or a prebuilt
+    ``CatalogIndex``. Returns query, product_id, description (as stored),
+    shared_words (0 and nulls without a match). With ``materialize`` the
+    per-query word sets, read by four branches, are written once.
     """
+    index = catalog if isinstance(catalog, CatalogIndex) else CatalogIndex(catalog, max_broadcast_rows)
     distinct = queries.select("query").distinct()
-    # The word sets (one row per distinct catalog word set) feed five
-    # branches below; they are written once instead of re-derived from the
-    # product table by each branch.
-    sets = cut_lineage(catalog_word_sets(products).withColumn("n", F.size("words")), "word-sets")
-    short = F.col("n") <= SUBSET_MAX_WORDS
-    bounds = sets.agg(
-        F.count(F.lit(1)).alias("sets"),
-        F.coalesce(F.sum("n"), F.lit(0)).alias("words"),
-        F.coalesce(F.sum(F.when(short, F.expr("shiftleft(1L, n) - 1"))),
-                   F.lit(0)).alias("subsets"),
-    ).first()
-
-    vocabulary = _sized(sets.select(F.explode("words").alias("word")).distinct()
-                        .withColumn("known", F.lit(True)), bounds["words"], max_broadcast_rows)
     # Each distinct query with its words that occur in the catalog (sorted;
-    # empty when none do). Four branches read it, so it is written once.
+    # empty when none do).
     query_words = distinct.select("query", F.explode(F.split("query", " ")).alias("word"))
-    per_query = cut_lineage(
-        query_words.join(vocabulary, "word", "left").groupBy("query").agg(
-            F.array_sort(F.collect_list(F.when(F.col("known"), F.col("word")))).alias("words")),
-        "query-words")
+    per_query = query_words.join(index.vocabulary(), "word", "left").groupBy("query").agg(
+        F.array_sort(F.collect_list(F.when(F.col("known"), F.col("word")))).alias("words"))
+    if materialize:
+        per_query = cut_lineage(per_query, "query-words")
     short_q = per_query.where((F.size("words") > 0) & (F.size("words") <= SUBSET_MAX_WORDS))
     long_q = per_query.where(F.size("words") > SUBSET_MAX_WORDS)
 
-    subset_owner = _sized(
-        sets.where(short).select("product_id", F.inline(_subsets("words")))
-        .groupBy("key").agg(F.min("product_id").alias("product_id")),
-        bounds["subsets"], max_broadcast_rows)
     by_subset = (short_q.select("query", F.inline(_subsets("words")))
-                 .join(subset_owner, "key")
+                 .join(index.subset_owner, "key")
                  .select("query", "product_id", F.col("size").alias("shared")))
-
-    long_index = _sized(sets.where(~short).select("product_id", F.explode("words").alias("word")),
-                        bounds["words"], max_broadcast_rows)
     by_long_product = _word_join(short_q.select("query", F.explode("words").alias("word")),
-                                 long_index)
-    full_index = _sized(sets.select("product_id", F.explode("words").alias("word")),
-                        bounds["words"], max_broadcast_rows)
+                                 index.word_index(long_only=True))
     by_long_query = _word_join(long_q.select("query", F.explode("words").alias("word")),
-                               full_index)
+                               index.word_index(long_only=False))
 
     best = _best(by_subset.unionByName(by_long_product).unionByName(by_long_query))
-    described = best.join(_sized(sets.select("product_id", "description"), bounds["sets"],
-                                 max_broadcast_rows), "product_id", "left")
+    described = best.join(index.descriptions(), "product_id", "left")
     return per_query.select("query").join(described, "query", "left").select(
         "query", "product_id", "description",
         F.coalesce("shared", F.lit(0)).cast("int").alias("shared_words"))

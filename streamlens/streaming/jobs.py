@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from streamlens.functions.codecs import long_bytes, windowed_key
-from streamlens.operators.enrich import match_queries
+from streamlens.operators.enrich import CatalogIndex, match_queries
 from streamlens.operators.ingest import parse_search_records, rejected_records, valid_events
 from streamlens.operators.joins import join_checked
 from streamlens.operators.search import explode_keywords, normalize
@@ -104,9 +104,9 @@ EVENT_COLUMNS_FOR_CLEANING = ["topic", "partition_id", "log_offset", "msg_key",
                               "payload_ts", "query"]
 
 
-def enrich_batch(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Enrich one micro-batch of cleaned events against the catalog."""
-    match = match_queries(events, catalog).select(
+def enrich_batch(events: DataFrame, catalog) -> DataFrame:
+    """Enrich one micro-batch of cleaned events against the catalog (table or CatalogIndex)."""
+    match = match_queries(events, catalog, materialize=False).select(
         "query", "product_id", F.col("description").alias("product_description"))
     enriched = join_checked(events, match, "query", "left")
     return enriched.select(
@@ -141,13 +141,15 @@ def start_enrich_events(events: DataFrame, catalog: DataFrame, output: str, chec
     ``foreachBatch``. Copies are dropped on arrival time first.
     """
     sink = BatchFolderSink(output)
+    # The catalog is static: index it once for every micro-batch.
+    index = catalog if isinstance(catalog, CatalogIndex) else CatalogIndex(catalog)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         # Matching runs actions of its own (size checks); keep the batch so the
         # source and the deduplication state are read once per batch.
         batch = batch.persist()
         try:
-            sink.write(enrich_batch(batch, catalog), batch_id)
+            sink.write(enrich_batch(batch, index), batch_id)
         finally:
             batch.unpersist()
 
