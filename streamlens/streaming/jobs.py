@@ -252,53 +252,75 @@ def read_trend_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 CHANGELOG_STATE_OUTPUT = "keyword string, window_start_ms long, count long"
+CHANGELOG_STATE = "keywords array<string>, counts array<long>"
 
 
 def _emit_increments(min_count: int, window_ms: int):
-    """State function: count rows per keyword and window, emit each new count >= min_count.
+    """State function: keyword counts of one window shard; emit each new count >= min_count.
 
-    The state times out (and is removed) once the watermark passes the
-    window's end.
+    Rows arrive as a stream of Arrow chunks and are folded in with
+    ``value_counts``, so no group is held whole. The state times out (and is
+    removed) once the watermark passes the window's end; rows of a window
+    whose state is already gone are late and ignored, so no count is ever
+    published twice.
     """
     import pandas as pd
 
     def emit(key, batches, state):
-        keyword, start_ms = key[0], int(key[1])
+        start_ms = int(key[0])
         if state.hasTimedOut:
             state.remove()
             return
         if not state.exists and start_ms + window_ms <= state.getCurrentWatermarkMs():
-            # The window closed (and its state was dropped) before these rows
-            # arrived: they are late, and counting them again would re-emit
-            # counts already published.
             return
-        seen = int(state.get[0]) if state.exists else 0
-        now = seen + sum(len(b) for b in batches)
-        state.update((now,))
+        counts = {}
+        if state.exists:
+            keywords, values = state.get
+            counts = dict(zip(list(keywords), (int(v) for v in values)))
+        added = None
+        for batch in batches:
+            chunk = batch["keyword"].value_counts()
+            added = chunk if added is None else added.add(chunk, fill_value=0)
+        out_keywords, out_counts = [], []
+        if added is not None:
+            for keyword, n in added.items():
+                seen = counts.get(keyword, 0)
+                now = seen + int(n)
+                counts[keyword] = now
+                for c in range(max(seen + 1, min_count), now + 1):
+                    out_keywords.append(keyword)
+                    out_counts.append(c)
+        state.update((list(counts), list(counts.values())))
         state.setTimeoutTimestamp(start_ms + int(window_ms))
-        counts = list(range(max(seen + 1, min_count), now + 1))
-        if counts:
-            yield pd.DataFrame({"keyword": [keyword] * len(counts),
-                                "window_start_ms": [start_ms] * len(counts),
-                                "count": counts})
+        if out_keywords:
+            yield pd.DataFrame({"keyword": out_keywords,
+                                "window_start_ms": [start_ms] * len(out_keywords),
+                                "count": out_counts})
 
     return emit
 
 
 def start_trending_changelog(events: DataFrame, output: str, checkpoint: str,
                              window_ms: int = TREND_WINDOW_MS, min_count: int = TREND_MIN_COUNT,
-                             available_now: bool = True,
-                             processing_time: str | None = None) -> StreamRun:
+                             available_now: bool = True, processing_time: str | None = None,
+                             shards: int | None = None) -> StreamRun:
     """Emit every count from ``min_count`` upwards in the micro-batch that reaches it.
 
-    State is one count per keyword and window, kept in the checkpoint and
-    removed by an event-time timeout at the window's end.
+    State is kept per window and keyword-hash shard (the counts of the
+    shard's keywords), in the checkpoint, and removed by an event-time
+    timeout at the window's end. Sharding spreads a busy window over
+    ``shards`` groups (default: the session's shuffle partitions), since a
+    live stream has only one or two open windows at a time.
     """
-    rows = keyword_stream(events, window_ms).withColumn(
-        "window_start_ms", F.unix_millis(F.window("ts", f"{window_ms} milliseconds").start))
-    emitted = rows.select("keyword", "window_start_ms", "ts").groupBy(
-        "keyword", "window_start_ms").applyInPandasWithState(
-        _emit_increments(min_count, window_ms), CHANGELOG_STATE_OUTPUT, "seen long", "append",
+    if shards is None:
+        shards = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (keyword_stream(events, window_ms)
+            .withColumn("window_start_ms",
+                        F.unix_millis(F.window("ts", f"{window_ms} milliseconds").start))
+            .withColumn("shard", F.pmod(F.xxhash64("keyword"), F.lit(shards))))
+    emitted = rows.select("keyword", "window_start_ms", "shard", "ts").groupBy(
+        "window_start_ms", "shard").applyInPandasWithState(
+        _emit_increments(min_count, window_ms), CHANGELOG_STATE_OUTPUT, CHANGELOG_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     emitted = emitted.select(
         "keyword", F.timestamp_millis("window_start_ms").alias("window_start"),
