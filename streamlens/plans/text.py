@@ -15,10 +15,17 @@ from streamlens.settings import (ORDERS_INPUT_LABEL, ORDERS_OUTPUT_LABEL, ORDERS
 from streamlens.sources.topics import RECORD_ID, distinct_records, read_records, table_path
 
 
-def texts(spark: SparkSession, data_dir: str, table: str, topic: str | None = None) -> DataFrame:
-    """Distinct records of one topic in a stored table, decoded as text."""
+def texts(spark: SparkSession, data_dir: str, table: str, topic: str | None = None,
+          with_ts: bool = True) -> DataFrame:
+    """Distinct records of one topic in a stored table, decoded as text.
+
+    Without ``with_ts`` the record time is not read at all.
+    """
     records = read_records(spark, table_path(data_dir, table))
-    return distinct_records(decode_records(records, topic))
+    decoded = decode_records(records, topic)
+    if not with_ts:
+        decoded = decoded.drop("ts")
+    return distinct_records(decoded)
 
 
 def text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,17 +36,20 @@ def text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uppercase_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input-text topic upper-cased, keys kept (published as output-text)."""
-    return uppercase(texts(spark, data_dir, "text_records", UPPERCASE_INPUT_TOPIC)).select(*TEXT_COLUMNS)
+    return uppercase(texts(spark, data_dir, "text_records", UPPERCASE_INPUT_TOPIC, with_ts=False)
+                     ).select(*TEXT_COLUMNS)
 
 
 def uppercase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order records upper-cased as opaque text, keys kept (published as orders-analytics)."""
-    return uppercase(texts(spark, data_dir, "order_records", ORDERS_TOPIC)).select(*TEXT_COLUMNS)
+    return uppercase(texts(spark, data_dir, "order_records", ORDERS_TOPIC, with_ts=False)
+                     ).select(*TEXT_COLUMNS)
 
 
 def reverse_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input-topic topic reversed by code point, keys kept (published as output-topic)."""
-    return reverse(texts(spark, data_dir, "text_records", REVERSE_INPUT_TOPIC)).select(*TEXT_COLUMNS)
+    return reverse(texts(spark, data_dir, "text_records", REVERSE_INPUT_TOPIC, with_ts=False)
+                   ).select(*TEXT_COLUMNS)
 
 
 def record_processor(spark: SparkSession, data_dir: str,
@@ -50,5 +60,5 @@ def record_processor(spark: SparkSession, data_dir: str,
 
 def labelled_tap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tap lines of the orders job: its input and its upper-cased output."""
-    orders = texts(spark, data_dir, "order_records", ORDERS_TOPIC)
+    orders = texts(spark, data_dir, "order_records", ORDERS_TOPIC, with_ts=False)
     return labelled_taps(orders, upper_text, ORDERS_INPUT_LABEL, ORDERS_OUTPUT_LABEL)

@@ -29,6 +29,10 @@ def trend_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_latest(spark: SparkSession, data_dir: str, window_ms: int = TREND_WINDOW_MS) -> DataFrame:
-    """The changelog materialized: latest count per keyword and window, deletions applied."""
-    latest = latest_per_key(trend_records(spark, data_dir))
+    """The changelog materialized: latest count per keyword and window, deletions applied.
+
+    Copies of a record cannot change which record of a key is the latest,
+    so no deduplicating shuffle is needed before the per-key maximum.
+    """
+    latest = latest_per_key(read_records(spark, table_path(data_dir, "trend_records")))
     return decode_trends(latest, window_ms).select("keyword", "window_start", "window_end", "count")
