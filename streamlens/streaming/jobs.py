@@ -70,14 +70,24 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 
 def start_text_job(records: DataFrame, transform, topic: str | None, output: str,
                    checkpoint: str, available_now: bool = True,
-                   processing_time: str | None = None, name: str | None = None) -> StreamRun:
-    """Decode, transform the value and append key/value rows to a folder.
+                   processing_time: str | None = None, name: str | None = None,
+                   kafka: dict | None = None) -> StreamRun:
+    """Decode, transform the value and append key/value rows to a folder (or a Kafka topic).
 
     The file sink's commit log makes each micro-batch visible exactly once,
-    also across restarts from the checkpoint.
+    also across restarts from the checkpoint. With ``kafka`` (options such as
+    ``kafka.bootstrap.servers`` and ``topic``) the records go to a topic
+    instead, at least once.
     """
     texts = decode_records(drop_redelivered(records), topic)
     out = texts.withColumn("msg_value", transform(F.col("msg_value"))).select(*TEXT_COLUMNS)
+    if kafka:
+        writer = (out.select(F.encode("msg_key", "UTF-8").alias("key"),
+                             F.encode("msg_value", "UTF-8").alias("value"))
+                  .writeStream.format("kafka").options(**kafka)
+                  .option("checkpointLocation", checkpoint))
+        return StreamRun(_trigger(writer, available_now, processing_time).start(), output,
+                         checkpoint)
     writer = (out.writeStream.format("parquet").option("path", output)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     if name:
@@ -87,6 +97,27 @@ def start_text_job(records: DataFrame, transform, topic: str | None, output: str
                      lambda spark: spark.read.schema(schema).parquet(output))
 
 
+def start_taps(records: DataFrame, transform, topic: str | None, input_label: str,
+               output_label: str, checkpoint: str, output: str | None = None,
+               available_now: bool = True, processing_time: str | None = None) -> StreamRun:
+    """Print a text job's input and output records as labelled lines while it runs.
+
+    Lines go to the console, or to a text folder when ``output`` is given.
+    The tap reads the topic on its own and leaves the job's streams as they are.
+    """
+    from streamlens.operators.text_jobs import labelled_taps
+    texts = decode_records(drop_redelivered(records), topic)
+    lines = labelled_taps(texts, transform, input_label, output_label).select("line")
+    if output is None:
+        writer = lines.writeStream.format("console").option("truncate", "false")
+    else:
+        writer = lines.writeStream.format("text").option("path", output)
+    writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
+    reader = (lambda spark: spark.read.text(output)) if output else None
+    return StreamRun(_trigger(writer, available_now, processing_time).start(), output or "console",
+                     checkpoint, reader)
+
+
 # ------------------------------------------------------------ search events
 
 def clean_search_stream(records: DataFrame) -> tuple[DataFrame, DataFrame]:

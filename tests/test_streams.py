@@ -120,3 +120,36 @@ def test_changelog_stream_never_reopens_a_closed_window(spark, tmp_path):
     run.query.awaitTermination()
     got = sorted((r.keyword, r["count"]) for r in run.read(spark).collect())
     assert got == [("shoes", 5), ("shoes", 6)]
+
+
+def test_record_processor_on_a_stream(spark, tmp_path):
+    from streamlens.operators.text_jobs import ReversingProcessor, decode_records, run_processor
+    # Made-up text records, one of them with invalid UTF-8 and one null.
+    rows = [record(0, "hello", T0_MS, key="key1", topic="input-topic"),
+            record(1, "123, 953, ABC", T0_MS + 1, key="key2", topic="input-topic"),
+            record(2, b"a\xffb", T0_MS + 2, key=None, topic="input-topic"),
+            record(3, None, T0_MS + 3, key="key4", topic="input-topic")]
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _files(folder, "text_records", [rows[:2], rows[2:]])
+    texts = decode_records(jobs.drop_redelivered(_stream(spark, folder, "text_records")), "input-topic")
+    query = (run_processor(texts, ReversingProcessor).writeStream.format("parquet")
+             .option("path", out + "/data").option("checkpointLocation", out + "/ck")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = sorted((r.log_offset, r.msg_key, r.msg_value) for r in spark.read.parquet(out + "/data").collect())
+    assert got == [(0, "key1", "olleh"), (1, "key2", "CBA ,359 ,321"), (2, None, "b�a"),
+                   (3, "key4", None)]
+
+
+def test_taps_on_a_stream(spark, tmp_path):
+    # Made-up order records.
+    rows = [record(0, "a", T0_MS, key=None, topic="orders"),
+            record(1, '{"order_id": "x"}', T0_MS + 1, key="shop-01", topic="orders")]
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _files(folder, "order_records", [rows])
+    run = jobs.start_taps(_stream(spark, folder, "order_records"), upper_text, "orders",
+                          "ordersStream", "analyticsStream", out + "/ck", output=out + "/lines")
+    run.query.awaitTermination()
+    assert sorted(r.value for r in run.read(spark).collect()) == sorted([
+        "[ordersStream]: null, a", "[analyticsStream]: null, A",
+        '[ordersStream]: shop-01, {"order_id": "x"}', '[analyticsStream]: shop-01, {"ORDER_ID": "X"}'])
