@@ -40,3 +40,20 @@ def test_write_records_round_trip(spark, tmp_path):
     write_records(df.select(*as_record(df.msg_key, df.msg_value)), path)
     back = {(r.key, r.value) for r in spark.read.parquet(path).collect()}
     assert back == {(b"k", "straße".encode()), (None, None)}
+
+
+def test_trend_export_then_load_is_the_identity(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from streamlens.operators.wire import decodable, decode_trends
+    from streamlens.plans import search as S
+    from streamlens.plans.publish import publish_trending
+    out = str(tmp_path / "published")
+    publish_trending(spark, sf001, out)
+    published = spark.read.parquet(out + "/search-query-analytics")
+    records = published.select(F.col("key").alias("msg_key"), F.col("value").alias("msg_value"))
+    loaded = decode_trends(records.where(decodable(records)), 10_000)
+    got = {(r.keyword, r.window_start, r.window_end, r["count"]) for r in loaded.collect()}
+    want = {(r.keyword, r.window_start, r.window_end, r["count"])
+            for r in S.trending_keywords(spark, sf001).collect()}
+    assert got == want and len(got) == published.count()
