@@ -66,6 +66,23 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer
 
 
+def _start_without_empty_batches(spark: SparkSession, writer) -> StreamingQuery:
+    """Start a query that runs micro-batches only when data arrives.
+
+    Jobs whose output does not depend on time (text jobs, enrichment,
+    quarantine, taps) gain nothing from the empty batches Spark otherwise
+    runs when only a watermark moves; expiring deduplication keys can wait
+    for the next batch with data. A query keeps the settings it started with.
+    """
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 # ---------------------------------------------------------------- text jobs
 
 def start_text_job(records: DataFrame, transform, topic: str | None, output: str,
@@ -93,7 +110,9 @@ def start_text_job(records: DataFrame, transform, topic: str | None, output: str
     if name:
         writer = writer.queryName(name)
     schema = out.schema
-    return StreamRun(_trigger(writer, available_now, processing_time).start(), output, checkpoint,
+    query = _start_without_empty_batches(out.sparkSession,
+                                         _trigger(writer, available_now, processing_time))
+    return StreamRun(query, output, checkpoint,
                      lambda spark: spark.read.schema(schema).parquet(output))
 
 
@@ -114,8 +133,9 @@ def start_taps(records: DataFrame, transform, topic: str | None, input_label: st
         writer = lines.writeStream.format("text").option("path", output)
     writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
     reader = (lambda spark: spark.read.text(output)) if output else None
-    return StreamRun(_trigger(writer, available_now, processing_time).start(), output or "console",
-                     checkpoint, reader)
+    query = _start_without_empty_batches(lines.sparkSession,
+                                         _trigger(writer, available_now, processing_time))
+    return StreamRun(query, output or "console", checkpoint, reader)
 
 
 # ------------------------------------------------------------ search events
@@ -188,8 +208,9 @@ def start_enrich_events(events: DataFrame, catalog: DataFrame, output: str, chec
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
-    return StreamRun(_trigger(writer, available_now, processing_time).start(), output, checkpoint,
-                     lambda spark: sink.read(spark, ENRICHED_SCHEMA))
+    query = _start_without_empty_batches(events.sparkSession,
+                                         _trigger(writer, available_now, processing_time))
+    return StreamRun(query, output, checkpoint, lambda spark: sink.read(spark, ENRICHED_SCHEMA))
 
 
 def start_quarantine(rejects: DataFrame, output: str, checkpoint: str,
@@ -203,20 +224,46 @@ def start_quarantine(rejects: DataFrame, output: str, checkpoint: str,
                      lambda spark: spark.read.schema(schema).parquet(output))
 
 
+REJECT_SCHEMA = T.StructType([
+    T.StructField("partition_id", T.IntegerType()),
+    T.StructField("log_offset", T.LongType()),
+    T.StructField("msg_key", T.StringType()),
+    T.StructField("msg_value", T.BinaryType()),
+    T.StructField("reason", T.StringType()),
+])
+
+
 def start_search_enrich(records: DataFrame, catalog: DataFrame, output: str, quarantine: str,
                         checkpoint: str, available_now: bool = True,
                         processing_time: str | None = None) -> dict[str, StreamRun]:
     """Clean, enrich and publish search events; rejected records go to a quarantine.
 
-    Two queries on one cleaned stream, each with its own checkpoint:
-    ``search_enrich`` and ``search_rejects``.
+    One query parses each micro-batch once and writes both outputs, each
+    idempotent per batch; the catalog is indexed once for all batches.
+    Returns the runs under ``search_enrich`` and ``search_rejects`` (the
+    same query, two outputs).
     """
-    events, rejects = clean_search_stream(records)
+    out_sink, bad_sink = BatchFolderSink(output), BatchFolderSink(quarantine)
+    index = catalog if isinstance(catalog, CatalogIndex) else CatalogIndex(catalog)
+    parsed = parse_search_records(drop_redelivered(records))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            events = normalize(valid_events(batch).select(*EVENT_COLUMNS_FOR_CLEANING))
+            out_sink.write(enrich_batch(events, index), batch_id)
+            bad_sink.write(rejected_records(batch).drop("topic"), batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = parsed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    query = _start_without_empty_batches(parsed.sparkSession,
+                                         _trigger(writer, available_now, processing_time))
     return {
-        "search_enrich": start_enrich_events(events, catalog, output, f"{checkpoint}/enrich",
-                                             available_now, processing_time),
-        "search_rejects": start_quarantine(rejects, quarantine, f"{checkpoint}/quarantine",
-                                           available_now, processing_time),
+        "search_enrich": StreamRun(query, output, checkpoint,
+                                   lambda spark: out_sink.read(spark, ENRICHED_SCHEMA)),
+        "search_rejects": StreamRun(query, quarantine, checkpoint,
+                                    lambda spark: bad_sink.read(spark, REJECT_SCHEMA)),
     }
 
 
