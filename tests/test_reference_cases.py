@@ -1,4 +1,4 @@
-"""The application's own cases, and the edge cases of the lateness rule, on small made-up logs."""
+"""Worked examples of the search jobs and the edge cases of the lateness rule, on small made-up logs."""
 
 import os
 
