@@ -479,3 +479,96 @@ def summarize_runs(spark: SparkSession, runs: dict[str, StreamRun]) -> DataFrame
     """One row per job: name, output folder and the rows its sink holds."""
     rows = [(name, run.output, run.read(spark).count()) for name, run in sorted(runs.items())]
     return spark.createDataFrame(rows, "job string, output string, rows long")
+
+
+APPROX_STATE = ("cells array<long>, counts array<long>, "
+                "candidates array<string>, estimates array<long>")
+
+
+def _sketch_updates(min_count: int, window_ms: int, depth: int, width: int):
+    """State function: a count-min sketch of one window shard, with conservative updates.
+
+    The sketch keeps only the cells it has touched. Keywords get their own
+    state only once their estimate reaches ``min_count``; each new estimate
+    of such a keyword is emitted. Estimates never fall below the true count.
+    """
+    import pandas as pd
+    import xxhash
+
+    def positions(keyword: str) -> list[int]:
+        return [j * width + xxhash.xxh64_intdigest(keyword, seed=j) % width for j in range(depth)]
+
+    def update(key, batches, state):
+        start_ms = int(key[0])
+        if state.hasTimedOut:
+            state.remove()
+            return
+        if not state.exists and start_ms + window_ms <= state.getCurrentWatermarkMs():
+            return
+        cells, candidates = {}, {}
+        if state.exists:
+            stored_cells, stored_counts, names, estimates = state.get
+            cells = dict(zip((int(c) for c in stored_cells), (int(n) for n in stored_counts)))
+            candidates = dict(zip(list(names), (int(e) for e in estimates)))
+        added = None
+        for batch in batches:
+            chunk = batch["keyword"].value_counts()
+            added = chunk if added is None else added.add(chunk, fill_value=0)
+        out_keywords, out_counts = [], []
+        if added is not None:
+            for keyword, n in added.items():
+                where = positions(keyword)
+                estimate = min(cells.get(c, 0) for c in where) + int(n)
+                for c in where:
+                    if cells.get(c, 0) < estimate:
+                        cells[c] = estimate
+                if estimate >= min_count and candidates.get(keyword) != estimate:
+                    candidates[keyword] = estimate
+                    out_keywords.append(keyword)
+                    out_counts.append(estimate)
+        state.update((list(cells), list(cells.values()), list(candidates), list(candidates.values())))
+        state.setTimeoutTimestamp(start_ms + int(window_ms))
+        if out_keywords:
+            yield pd.DataFrame({"keyword": out_keywords,
+                                "window_start_ms": [start_ms] * len(out_keywords),
+                                "count": out_counts})
+
+    return update
+
+
+def start_trending_approx(events: DataFrame, output: str, checkpoint: str,
+                          window_ms: int = TREND_WINDOW_MS, min_count: int = TREND_MIN_COUNT,
+                          depth: int = 8, width: int = 1 << 15, shards: int | None = None,
+                          available_now: bool = True,
+                          processing_time: str | None = None) -> StreamRun:
+    """Live trending keywords with count-min estimates, so busy windows need bounded state.
+
+    State per window and keyword-hash shard is the touched cells of a
+    ``depth`` x ``width / shards`` sketch plus the keywords whose estimate
+    reached ``min_count``; the long tail of rare keywords keeps no state of
+    its own. Each new estimate is appended to ``output``; the final estimate
+    of a keyword and window is the largest one emitted.
+    """
+    if shards is None:
+        shards = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (keyword_stream(events, window_ms)
+            .withColumn("window_start_ms",
+                        F.unix_millis(F.window("ts", f"{window_ms} milliseconds").start))
+            .withColumn("shard", F.pmod(F.xxhash64("keyword"), F.lit(shards))))
+    shard_width = max(1, -(-width // shards))
+    emitted = rows.select("keyword", "window_start_ms", "shard", "ts").groupBy(
+        "window_start_ms", "shard").applyInPandasWithState(
+        _sketch_updates(min_count, window_ms, depth, shard_width), CHANGELOG_STATE_OUTPUT,
+        APPROX_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    emitted = emitted.select(
+        "keyword", F.timestamp_millis("window_start_ms").alias("window_start"),
+        F.timestamp_millis(F.col("window_start_ms") + window_ms).alias("window_end"), "count")
+    writer = (emitted.writeStream.format("parquet").option("path", output)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+
+    def read(spark: SparkSession) -> DataFrame:
+        return (spark.read.schema(TREND_SCHEMA).parquet(output)
+                .groupBy("keyword", "window_start", "window_end").agg(F.max("count").alias("count")))
+
+    return StreamRun(_trigger(writer, available_now, processing_time).start(), output, checkpoint,
+                     read)

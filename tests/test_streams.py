@@ -153,3 +153,24 @@ def test_taps_on_a_stream(spark, tmp_path):
     assert sorted(r.value for r in run.read(spark).collect()) == sorted([
         "[ordersStream]: null, a", "[analyticsStream]: null, A",
         '[ordersStream]: shop-01, {"order_id": "x"}', '[analyticsStream]: shop-01, {"ORDER_ID": "X"}'])
+
+
+def test_live_sketch_estimates_bound_the_counts(spark, sf001, tmp_path):
+    from collections import Counter
+
+    lo = {(r.keyword, r.window_start): r["count"] for r in S.trending_keywords(spark, sf001).collect()}
+    all_counts = {(r.keyword, r.window_start): r["count"]
+                  for r in S.keyword_window_counts(spark, sf001).collect()}
+    totals = Counter()
+    for (keyword, start), c in all_counts.items():
+        totals[start] += c
+    out = str(tmp_path / "out")
+    events, _ = jobs.clean_search_stream(read_records_stream(
+        spark, os.path.join(sf001, "search_records.parquet")))
+    run = jobs.start_trending_approx(events, out + "/data", out + "/ck")
+    run.query.awaitTermination()
+    got = {(r.keyword, r.window_start): r["count"] for r in run.read(spark).collect()}
+    assert set(lo) <= set(got)
+    for key, e in got.items():
+        assert 5 <= e and all_counts[key] <= e <= all_counts[key] + 0.001 * totals[key[1]]
+    assert got
