@@ -18,7 +18,7 @@ from streamlens.plans import enrich, search, text, trend_topic
 from streamlens.settings import (CLEANED_SEARCH_TOPIC, ORDERS_INPUT_LABEL, ORDERS_OUTPUT_LABEL,
                                  ORDERS_OUTPUT_TOPIC, ORDERS_TOPIC, REVERSE_INPUT_TOPIC,
                                  REVERSE_OUTPUT_TOPIC, SEARCH_TOPIC, TREND_TOPIC,
-                                 UPPERCASE_INPUT_TOPIC, UPPERCASE_OUTPUT_TOPIC, TREND_WINDOW_MS)
+                                 UPPERCASE_INPUT_TOPIC, UPPERCASE_OUTPUT_TOPIC)
 from streamlens.sources.sinks import TrendTable, as_record, write_lines, write_records
 from streamlens.sources.topics import decode_utf8, distinct_records
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamlens.operators.wire import decodable, decode_trends, latest_per_key
 from streamlens.settings import TREND_WINDOW_MS

@@ -1,13 +1,11 @@
 """Sketch estimates against exact counts, and typo correction on made-up queries."""
 
-import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from streamlens.operators.typos import correct_queries
 from streamlens.plans import search as S
-from tests import model
 
 
 def test_estimates_bound_the_exact_counts(spark, sf001):

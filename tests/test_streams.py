@@ -1,14 +1,11 @@
 """Streaming jobs: micro-batches of any size and restarts give the batch results."""
 
 import os
-import uuid
 
-from pyspark.sql import functions as F
 
 from streamlens.functions.text import upper_text
 from streamlens.plans import enrich as E
 from streamlens.plans import search as S
-from streamlens.plans import text as X
 from streamlens.sources.topics import read_records_stream
 from streamlens.streaming import jobs
 from tests import model

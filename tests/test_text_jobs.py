@@ -70,7 +70,6 @@ def test_labelled_tap(spark, sf001, order_rows):
 
 def test_unicode_cases(spark):
     # Made-up values covering the case-mapping and reversal rules.
-    from pyspark.sql import functions as F
     from streamlens.functions.text import reverse_text, upper_text
     values = ["straße", "ﬁ", "ŉ", "ǅ", "ı i İ", "ς", "a\U0001F600b", "éx", "", None]
     df = spark.createDataFrame([(v,) for v in values], "v string")
