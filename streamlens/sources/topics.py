@@ -61,6 +61,10 @@ def spread_small_input(df: DataFrame, min_partitions: int | None = None,
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
+    # The scan's split count is known from planning; only a read with few
+    # splits (hence few files) has its files listed and sized on the driver.
+    if df.rdd.getNumPartitions() >= target:
+        return df
     files = df.inputFiles()
     if len(files) < target and _total_bytes(spark, files) >= min_bytes:
         return df.repartition(target)
