@@ -8,6 +8,7 @@ import pytest
 
 import streamlens.plans as plans_pkg
 from streamlens.plans import enrich as E
+from streamlens.plans import search as S
 from streamlens.plans import trend_topic as TT
 
 SQL_DIR = os.path.dirname(plans_pkg.__file__)
@@ -23,7 +24,7 @@ def _norm(value):
 
 def _duckdb(sf_dir, sql_name):
     con = duckdb.connect()
-    for table in ("trend_records", "products"):
+    for table in ("trend_records", "products", "search_records"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(sf_dir, table)}.parquet')")
     with open(os.path.join(SQL_DIR, sql_name)) as f:
         return {tuple(_norm(v) for v in row) for row in con.execute(f.read()).fetchall()}
@@ -33,6 +34,7 @@ def _duckdb(sf_dir, sql_name):
     (TT.trend_load, "trend_records_decoded.sql"),
     (TT.trend_latest, "trend_latest_counts.sql"),
     (E.catalog_keywords, "catalog_description_words.sql"),
+    (S.trending_keywords, "trending_keywords_zero_grace.sql"),
 ])
 def test_matches_reference_sql(spark, sf001, fn, sql_name):
     got = {tuple(_norm(v) for v in row) for row in fn(spark, sf001).collect()}
