@@ -35,6 +35,10 @@ def _duckdb(sf_dir, sql_name):
     (TT.trend_latest, "trend_latest_counts.sql"),
     (E.catalog_keywords, "catalog_description_words.sql"),
     (S.trending_keywords, "trending_keywords_zero_grace.sql"),
+    (S.keyword_window_counts, "keyword_window_counts_all_rows.sql"),
+    (S.trending_keywords_lenient, "trending_keywords_late_included.sql"),
+    (S.trending_changelog, "trending_changelog_counts.sql"),
+    (S.trending_late_replay, "keyword_rows_late_flags.sql"),
 ])
 def test_matches_reference_sql(spark, sf001, fn, sql_name):
     got = {tuple(_norm(v) for v in row) for row in fn(spark, sf001).collect()}
