@@ -15,6 +15,8 @@ SQL_DIR = os.path.dirname(plans_pkg.__file__)
 
 
 def _norm(value):
+    if isinstance(value, (bytes, bytearray, memoryview)):
+        return bytes(value)
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -39,6 +41,9 @@ def _duckdb(sf_dir, sql_name):
     (S.trending_keywords_lenient, "trending_keywords_late_included.sql"),
     (S.trending_changelog, "trending_changelog_counts.sql"),
     (S.trending_late_replay, "keyword_rows_late_flags.sql"),
+    (S.search_keywords, "search_keyword_rows.sql"),
+    (S.search_rejects, "search_records_rejected.sql"),
+    (S.search_ingest, "search_events_typed.sql"),
 ])
 def test_matches_reference_sql(spark, sf001, fn, sql_name):
     got = {tuple(_norm(v) for v in row) for row in fn(spark, sf001).collect()}
