@@ -8,12 +8,16 @@ The clock is a running maximum in offset order. Running it as one window
 over a whole partition would put a partition (which may hold a large share
 of all rows) into one task, so it runs in two levels instead:
 
-1. Rows are hash-partitioned by (topic, partition, offset block); copies
-   (identical rows) are dropped without another exchange and a running
-   maximum runs inside each block.
+1. Rows are hash-partitioned by (topic, partition, offset block) and copies
+   (identical rows) are dropped in that exchange. The result is written once
+   to the shared folder, because both steps below read it; a running maximum
+   then runs inside each block (one more exchange of these narrow rows).
 2. The per-block maxima (one row per block) get an exclusive running maximum
    over the blocks of each partition, joined back on the block key. The large
    side is already partitioned by that key, so only the small side moves.
+
+A block holds at most ``block_offsets`` offsets of one partition, so no task
+sorts more than that many rows for one group however skewed the partitions.
 """
 
 from __future__ import annotations
