@@ -9,7 +9,10 @@ Copies of a record (the same topic, partition and offset delivered twice)
 are dropped by a streaming deduplication whose state expires: text and
 enrichment jobs key it on arrival time, so no record is ever too late to
 pass; trending keys it on event time with a delay of one window, so it only
-drops rows the zero-grace rule drops anyway.
+drops rows the zero-grace rule drops anyway. Copies are identical rows, so
+the readers of the outputs (``StreamRun.read``) also drop any copy that
+arrived after its key had expired: the final tables are exact whatever the
+delivery timing.
 """
 
 from __future__ import annotations
@@ -113,7 +116,7 @@ def start_text_job(records: DataFrame, transform, topic: str | None, output: str
     query = _start_without_empty_batches(out.sparkSession,
                                          _trigger(writer, available_now, processing_time))
     return StreamRun(query, output, checkpoint,
-                     lambda spark: spark.read.schema(schema).parquet(output))
+                     lambda spark: spark.read.schema(schema).parquet(output).distinct())
 
 
 def start_taps(records: DataFrame, transform, topic: str | None, input_label: str,
@@ -210,7 +213,7 @@ def start_enrich_events(events: DataFrame, catalog: DataFrame, output: str, chec
         writer = writer.queryName(name)
     query = _start_without_empty_batches(events.sparkSession,
                                          _trigger(writer, available_now, processing_time))
-    return StreamRun(query, output, checkpoint, lambda spark: sink.read(spark, ENRICHED_SCHEMA))
+    return StreamRun(query, output, checkpoint, lambda spark: sink.read(spark, ENRICHED_SCHEMA).distinct())
 
 
 def start_quarantine(rejects: DataFrame, output: str, checkpoint: str,
@@ -221,7 +224,7 @@ def start_quarantine(rejects: DataFrame, output: str, checkpoint: str,
               .option("checkpointLocation", checkpoint).outputMode("append"))
     schema = out.schema
     return StreamRun(_trigger(writer, available_now, processing_time).start(), output, checkpoint,
-                     lambda spark: spark.read.schema(schema).parquet(output))
+                     lambda spark: spark.read.schema(schema).parquet(output).distinct())
 
 
 REJECT_SCHEMA = T.StructType([
@@ -261,9 +264,9 @@ def start_search_enrich(records: DataFrame, catalog: DataFrame, output: str, qua
                                          _trigger(writer, available_now, processing_time))
     return {
         "search_enrich": StreamRun(query, output, checkpoint,
-                                   lambda spark: out_sink.read(spark, ENRICHED_SCHEMA)),
+                                   lambda spark: out_sink.read(spark, ENRICHED_SCHEMA).distinct()),
         "search_rejects": StreamRun(query, quarantine, checkpoint,
-                                    lambda spark: bad_sink.read(spark, REJECT_SCHEMA)),
+                                    lambda spark: bad_sink.read(spark, REJECT_SCHEMA).distinct()),
     }
 
 
@@ -406,7 +409,7 @@ def start_trending_changelog(events: DataFrame, output: str, checkpoint: str,
     writer = (emitted.writeStream.format("parquet").option("path", output)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return StreamRun(_trigger(writer, available_now, processing_time).start(), output, checkpoint,
-                     lambda spark: spark.read.schema(TREND_SCHEMA).parquet(output))
+                     lambda spark: spark.read.schema(TREND_SCHEMA).parquet(output).distinct())
 
 
 def read_window_counts_state(spark: SparkSession, checkpoint: str) -> DataFrame:
