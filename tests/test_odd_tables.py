@@ -86,3 +86,23 @@ def test_trend_topic_tables(spark, odd_dir):
     assert loaded + rejected == len(_distinct_ids(os.path.join(odd_dir, "trend_records.parquet")))
     latest = TT.trend_latest(spark, odd_dir)
     assert latest.count() == latest.select("keyword", "window_start").distinct().count()
+
+
+def test_streams_end_with_the_batch_results(spark, odd_dir):
+    from streamlens.plans import streams as ST
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=str)
+
+    for stream_job, batch_job in [(ST.uppercase_text_stream, X.uppercase_text),
+                                  (ST.uppercase_orders_stream, X.uppercase_orders),
+                                  (ST.reverse_text_stream, X.reverse_text),
+                                  (ST.search_enrich_stream, E.search_enrich)]:
+        assert rows(stream_job(spark, odd_dir)) == rows(batch_job(spark, odd_dir))
+    lo = {(r.keyword, r.window_start): r["count"] for r in S.trending_keywords(spark, odd_dir).collect()}
+    hi = {(r.keyword, r.window_start): r["count"]
+          for r in S.keyword_window_counts(spark, odd_dir).collect()}
+    got = {(r.keyword, r.window_start): r["count"]
+           for r in ST.trending_keywords_stream(spark, odd_dir).collect()}
+    assert set(lo) <= set(got)
+    assert all(max(5, lo.get(k, 0)) <= c <= hi[k] for k, c in got.items())
