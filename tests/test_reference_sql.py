@@ -44,6 +44,8 @@ def _duckdb(sf_dir, sql_name):
     (S.search_keywords, "search_keyword_rows.sql"),
     (S.search_rejects, "search_records_rejected.sql"),
     (S.search_ingest, "search_events_typed.sql"),
+    (S.trend_export, "trend_records_encoded.sql"),
+    (S.trend_changelog_export, "trend_changelog_records_encoded.sql"),
 ])
 def test_matches_reference_sql(spark, sf001, fn, sql_name):
     got = {tuple(_norm(v) for v in row) for row in fn(spark, sf001).collect()}
