@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamlens.llm.exact_dedup import exact_copies
+from streamlens.llm.language_model import score_texts
+from streamlens.llm.licenses import license_notices
 from streamlens.llm.mixing import mix_sources
+from streamlens.llm.pieces import PieceModel, decoded, encode_texts
+from streamlens.llm.quality import document_quality
+from streamlens.llm.secret_scan import find_secrets, secret_report
 from streamlens.llm.shingle_join import near_duplicate_texts
+from streamlens.llm.site_style import extract_text
 from streamlens.llm.vector_dedup import near_duplicate_vectors
 
 
@@ -32,3 +41,39 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of embeddings with a cosine of at least 0.95."""
     return near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in the paragraphs of all documents."""
+    return license_notices(read(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, and its length in code points."""
+    return extract_text(read(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, and whether it is good enough to train on."""
+    return document_quality(read(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts per kind and where they stand."""
+    return secret_report(find_secrets(read(spark, data_dir, "documents")))
+
+
+def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is to a language model trained on six in seven of them."""
+    return score_texts(read(spark, data_dir, "documents"))
+
+
+def tokenizer_path() -> str:
+    """The piece model of the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Piece ids of every document, and the text they decode to."""
+    model = PieceModel.load(model_path or tokenizer_path())
+    return encode_texts(read(spark, data_dir, "documents"), model).withColumn("text", decoded(F.col("ids"), model))

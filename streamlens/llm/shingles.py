@@ -47,16 +47,24 @@ def chunks(texts, limit: int = CHUNK_BYTES):
         yield run
 
 
-def word_hashes(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts in order, and the number of words of each text."""
+def word_spans(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of the texts, where each word starts and ends, and the number of words of each text."""
     data = np.frombuffer(b"\n".join(encoded) + b"\n", dtype=np.uint8)
-    space = _SPACE[data]
-    edges = np.flatnonzero(np.diff(space, prepend=True))
-    starts, ends = edges[::2], edges[1::2]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * _powers(_BASE, len(data)))])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(data))[starts])
+    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True))
     text_ends = np.cumsum([len(d) + 1 for d in encoded])
-    return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
+    return data, edges[::2], edges[1::2], np.diff(np.searchsorted(edges[::2], text_ends), prepend=0)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each span."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * _powers(_BASE, len(data)))])
+    return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(data))[starts])
+
+
+def word_hashes(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts in order, and the number of words of each text."""
+    data, starts, ends, counts = word_spans(encoded)
+    return span_hashes(data, starts, ends), counts
 
 
 def shingle_hashes(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.components import connected_components
+from streamlens.llm.sampling import bounded_sample
 from streamlens.session import cut_lineage
 
 FIT_ROWS = 20_000
@@ -65,7 +66,7 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                  min_cosine: float = MIN_COSINE, fit_rows: int = FIT_ROWS) -> DataFrame:
     """Pairs (a, b, cosine) of vectors with a cosine of at least ``min_cosine``, a < b.
 
-    Rotations are fitted on at most ``fit_rows`` vectors; every vector is
+    Rotations are fitted on about ``fit_rows`` vectors; every vector is
     indexed. Each code enters its tables under its key and all keys one bit
     away, so codes whose keys differ in up to 2 bits share a key. The join
     accepts a pair in the first table and under the one key that both sides
@@ -76,7 +77,7 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     size = rows.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
     n_rows, dims = size[0], max(size[1] or 1, 1)
     bits, n_tables = plan_tables(n_rows, dims, min_cosine)
-    sample = rows.where("vector is not null").select("vector").orderBy(F.xxhash64("id")).limit(fit_rows).toPandas()
+    sample = bounded_sample(rows, "id", fit_rows, n_rows).select("vector").toPandas()
     fitted = unit_rows(sample["vector"], dims)
     per_code = max(1, dims // bits)
     rotations = spark.sparkContext.broadcast(
