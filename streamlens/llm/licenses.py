@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.sampling import bounded_sample
+from streamlens.session import cut_lineage
 
 # Wording of licence notices by family, as their publishers recommend it.
 TEMPLATES = {
@@ -146,9 +147,11 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         [(k, n, len(ngrams(t)), g) for k, notices in TEMPLATES.items() for n, t in enumerate(notices)
          for g in ngrams(t)], "family string, template int, size int, ngram string"))
 
-    notices = (rows.where(F.col("text").rlike(CUES))
-               .select("id", F.monotonically_increasing_id().alias("row"), F.posexplode(F.split("text", "\n")))
-               .where(F.col("col").rlike(CUES)).select("id", "row", F.col("pos").alias("paragraph"), F.col("col").alias("notice")))
+    notices = cut_lineage(
+        rows.where(F.col("text").rlike(CUES))
+        .select("id", F.monotonically_increasing_id().alias("row"), F.posexplode(F.split("text", "\n")))
+        .where(F.col("col").rlike(CUES)).select("id", "row", F.col("pos").alias("paragraph"), F.col("col").alias("notice")),
+        "notices")
     grams = notices.withColumn("ngrams", _ngrams(F.col("notice"))).select(
         "*", F.size("ngrams").alias("n"), F.explode("ngrams").alias("ngram")).drop("ngrams")
     key = ["id", "row", "paragraph", "notice"]
