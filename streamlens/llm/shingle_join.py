@@ -155,7 +155,8 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
     tree; close neighbours in a trie become candidates, and candidates whose
     signatures agree enough are grouped. Inside a group all pairs are compared
     on their whole shingle sets, in blocks of bounded size, so links that the
-    forest did not propose are found too and no pair leaves a task.
+    forest did not propose are found too and no pair leaves a task. The texts
+    of the candidates come by a merge join at every size, so the cost grows evenly.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = cut_lineage(rows.mapInPandas(
@@ -189,7 +190,7 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "id", "copies", F.col("component").alias("candidate"), "n",
         F.pmod(F.xxhash64("id"), F.col("n")).cast("int").alias("side"))
     found = cut_lineage(
-        rows.join(placed, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+        rows.join(placed.hint("merge"), "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
         .select("candidate", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"),
                 "id", "copies", "side", "text")
         .repartition("candidate", "low", "high").sortWithinPartitions("candidate", "low", "high", "id")
