@@ -58,4 +58,4 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay after exact deduplication, with all their columns."""
     keep = text_groups(docs, id_col, text_col).select(F.col("keep_id").alias("__keep_id")).distinct()
-    return docs.join(keep, docs[id_col].eqNullSafe(keep["__keep_id"]), "left_semi")
+    return docs.join(keep.hint("merge"), F.col(id_col).eqNullSafe(F.col("__keep_id")), "left_semi")

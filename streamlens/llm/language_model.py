@@ -14,8 +14,8 @@ from streamlens.session import cut_lineage
 
 VOCABULARY = 1_024      # words the model predicts by name, two places being for rare words and the end
 DIMENSIONS = 24
-TRAIN_SHARE = 0.1       # of the tokens of every task
-BATCH = 1_024
+TRAIN_SHARE = 0.3       # of the tokens of every task
+BATCH = 256
 NOISE = 64
 HEAD_SHARE = 2 ** -21   # words at least this frequent are sent to all tasks: at most 2^21 of them
 END = np.uint64(1)      # stands for the end of a text among the word hashes
@@ -59,7 +59,7 @@ class LogBilinear:
         return cls(random.normal(0, 0.05, (2, n, DIMENSIONS)), random.normal(0, 0.05, (n, DIMENSIONS)),
                    np.log(np.maximum(frequencies, 1e-9)))
 
-    def train(self, before: np.ndarray, words: np.ndarray, noise: np.ndarray, seed: int, rate: float = 0.05,
+    def train(self, before: np.ndarray, words: np.ndarray, noise: np.ndarray, seed: int, rate: float = 0.1,
               memory: list | None = None) -> None:
         """One pass of noise-contrastive estimation.
 

@@ -14,7 +14,8 @@ from sentencepiece import sentencepiece_model_pb2
 from streamlens.session import cut_lineage
 
 # Pieces hold spaces only at their start and no line breaks, so no piece crosses these units.
-UNIT = r"\x20*[^\x20\n]+|\x20+|\n"
+# Words beyond 1,000 characters are cut, which bounds the work for one unit; a merge across a cut is lost.
+UNIT = r"\x20{0,1000}[^\x20\n]{1,1000}|\x20{1,1000}|\n"
 HEAD_SHARE = 2 ** -21  # units at least this frequent are sent to all tasks: at most 2^21 of them
 
 UNITS_PER_TASK = 50_000

@@ -198,8 +198,8 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
                      "id long, n_links long, root long"), "links")
     classes = connected_components(found.select(F.col("id").alias("src"), F.col("root").alias("dst")))
     linked = found.groupBy("id").agg(F.sum("n_links").alias("linked")).join(classes, "id", "left")
-    return (signed.select("id", "digest", "check").join(copies, ["digest", "check"])
-            .join(linked.withColumnRenamed("id", "copy_id"), "copy_id", "left")
+    classes = copies.join(linked.withColumnRenamed("id", "copy_id"), "copy_id", "left")
+    return (signed.select("id", "digest", "check").join(classes, ["digest", "check"])
             .select(F.col("id").alias(id_col), F.coalesce("component", "copy_id").alias("class_id"), "copy_id",
                     (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
                     F.coalesce(F.col("id") == F.coalesce("component", "copy_id"), F.col("copy_id").isNull()).alias("kept")))
@@ -210,4 +210,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """The documents that stay when each group of near-duplicates keeps the one with the smallest id."""
     dropped = near_duplicate_texts(docs, id_col, text_col, width, min_jaccard).where(
         ~F.col("kept") & F.col(id_col).isNotNull()).select(F.col(id_col).alias("__dropped"))
-    return docs.join(dropped, F.col(id_col) == F.col("__dropped"), "left_anti")
+    return docs.join(dropped.hint("merge"), F.col(id_col) == F.col("__dropped"), "left_anti")
