@@ -20,7 +20,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("out_dir")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     for name in (sorted(JOBS) if args.job == "all" else [args.job]):
         JOBS[name](spark, args.data_dir, f"{args.out_dir}/{name}")
         print(f"published {name} to {args.out_dir}/{name}")

@@ -46,8 +46,8 @@ def query_words(cleaned: Column | str) -> Column:
 
 
 def upper_text(c: Column | str) -> Column:
-    """Upper-case by Unicode full case mapping (``ß`` gives ``SS``)."""
-    return F.upper(_col(c))
+    """Upper-case by Unicode full case mapping (``ß`` gives ``SS``), the same in every locale."""
+    return F.collate(F.upper(F.collate(_col(c), "UNICODE")), "UTF8_BINARY")
 
 
 def reverse_text(c: Column | str) -> Column:

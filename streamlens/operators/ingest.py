@@ -47,6 +47,8 @@ def parse_search_records(records: DataFrame) -> DataFrame:
     the parse instead of being pushed below it with the parse inlined, so
     each record is parsed exactly once.
     """
+    # A repeated field name is valid JSON, whoever built the session.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("msg_value").cast("string")
     step = records.select(
         "topic", "partition_id", "log_offset", "msg_value",
@@ -54,9 +56,11 @@ def parse_search_records(records: DataFrame) -> DataFrame:
         F.col("record_ts").alias("ts"),
         F.is_valid_utf8(text).alias("_utf8"),
         # One complete JSON text: it parses, and wrapped in brackets it is an
-        # array of exactly one element (so no trailing content follows it).
+        # array of exactly one element, and wrapped as a field it still is an
+        # object (so no trailing content follows it, brackets included).
         F.try_parse_json(text).alias("_json"),
         F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).alias("_n"),
+        F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull().alias("_whole"),
         text.rlike("^[ \\t\\n\\r]*\\{").alias("_object"),
     )
     payload = F.col("_json")
@@ -67,7 +71,7 @@ def parse_search_records(records: DataFrame) -> DataFrame:
         _kind(payload, "$.query").alias("_q_kind"),
         _kind(payload, "$.productData").alias("_pd_kind"),
     )
-    ts_digits = (F.col("_ts_text").rlike("^-?[0-9]+$")
+    ts_digits = (F.col("_ts_text").rlike("^-?[0-9]+\\z")
                  & F.col("_ts_text").try_cast("bigint").isNotNull())
     ts_ok = (F.col("_ts_kind").isNull() | (F.col("_ts_kind") == "VOID")
              | (F.col("_ts_kind") == "BIGINT")
@@ -76,7 +80,7 @@ def parse_search_records(records: DataFrame) -> DataFrame:
         F.when(F.col("msg_value").isNull(), "null_value")
         .when(F.length("msg_value") == 0, "empty_value")
         .when(~F.col("_utf8"), "bad_utf8")
-        .when(payload.isNull() | F.col("_n").isNull() | (F.col("_n") != 1), "bad_json")
+        .when(payload.isNull() | F.col("_n").isNull() | (F.col("_n") != 1) | ~F.col("_whole"), "bad_json")
         .when(~F.col("_object"), "not_object")
         .when(~ts_ok, "bad_timestamp")
         .when(F.col("_q_kind").isNull() | (F.col("_q_kind") != "STRING"), "missing_query")

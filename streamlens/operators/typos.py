@@ -27,7 +27,7 @@ from streamlens.session import cut_lineage
 
 
 def deletion_keys(words: DataFrame, max_distance_col: str = "max_distance",
-                  min_key: int = 3) -> DataFrame:
+                  min_key: int = 1) -> DataFrame:
     """(word, key) for the word itself and its 1- and 2-character deletions."""
     one = F.expr("transform(sequence(1, length(word)), "
                  "i -> concat(substring(word, 1, i - 1), substring(word, i + 1)))")
@@ -55,7 +55,7 @@ def split_words(unknown: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def correction_map(unknown: DataFrame, vocabulary: DataFrame, long_word: int = 6,
-                   min_key: int = 3) -> DataFrame:
+                   min_key: int = 1) -> DataFrame:
     """(word, replacement) for distinct unrecognized words; replacement null when none fits.
 
     ``vocabulary`` has word and frequency.

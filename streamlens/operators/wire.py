@@ -13,19 +13,28 @@ def _prefix() -> F.Column:
     return F.expr("substring(msg_key, 1, length(msg_key) - 8)")
 
 
+# Window starts beyond this many milliseconds from 1970 are no timestamps.
+MAX_WINDOW_START_MS = 9_000_000_000_000_000
+
+
+def _start_ms() -> F.Column:
+    return bytes_long(F.expr("substring(msg_key, -8, 8)"))
+
+
 def _key_ok() -> F.Column:
-    return (F.length("msg_key") >= 8) & F.coalesce(F.is_valid_utf8(_prefix().cast("string")),
-                                                  F.lit(False))
+    return ((F.length("msg_key") >= 8)
+            & F.coalesce(F.is_valid_utf8(_prefix().cast("string")), F.lit(False))
+            & _start_ms().between(-MAX_WINDOW_START_MS, MAX_WINDOW_START_MS))
 
 
 def decodable(records: DataFrame) -> F.Column:
-    """True for a record that decodes: 8-byte value, key of 8+ bytes with a UTF-8 prefix."""
+    """True for a record that decodes: 8-byte value, key of 8+ bytes with a UTF-8 prefix and a real time."""
     return F.coalesce(_key_ok() & (F.length("msg_value") == 8), F.lit(False))
 
 
 def decode_trends(records: DataFrame, window_ms: int = TREND_WINDOW_MS) -> DataFrame:
     """Add keyword, window_start, window_end and count decoded from the key and value."""
-    start_ms = bytes_long(F.expr("substring(msg_key, -8, 8)"))
+    start_ms = F.when(_start_ms().between(-MAX_WINDOW_START_MS, MAX_WINDOW_START_MS), _start_ms())
     return (records
             .withColumn("keyword", _prefix().cast("string"))
             .withColumn("window_start", F.timestamp_millis(start_ms))

@@ -83,26 +83,22 @@ def search_event_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
         has_product=F.col("hint_present")).alias("msg_value"))
 
 
-def query_vocabulary(events: DataFrame, catalog: DataFrame, min_frequency: int = 20,
-                     min_share: float = 1e-4) -> DataFrame:
+def query_vocabulary(events: DataFrame, catalog: DataFrame, min_frequency: int = 20) -> DataFrame:
     """Recognized words with their search frequency: catalog words and frequent query words.
 
     A query word counts as recognized once it is searched at least
-    ``min_frequency`` times and in at least ``min_share`` of all events, so
-    that on a large log a common misspelling does not pass for a word.
+    ``min_frequency`` times, however many other events there are.
     """
     from streamlens.operators.search import catalog_keywords as index
-    threshold = max(min_frequency, min_share * events.count())
     searched = (events.select(F.explode(F.split("query", " ")).alias("word"))
                 .groupBy("word").agg(F.count(F.lit(1)).alias("frequency")))
     in_catalog = index(catalog).select("word").distinct().withColumn("in_catalog", F.lit(True))
     both = searched.join(in_catalog, "word", "full")
-    return both.where(F.col("in_catalog") | (F.col("frequency") >= threshold)).select(
+    return both.where(F.col("in_catalog") | (F.col("frequency") >= min_frequency)).select(
         "word", F.coalesce("frequency", F.lit(0)).alias("frequency"))
 
 
-def query_typo_correction(spark: SparkSession, data_dir: str, min_frequency: int = 20,
-                          min_share: float = 1e-4) -> DataFrame:
+def query_typo_correction(spark: SparkSession, data_dir: str, min_frequency: int = 20) -> DataFrame:
     """Cleaned events with unrecognized words replaced by close vocabulary words or discarded."""
     from streamlens.operators.typos import correct_queries
     # The cleaned events feed the vocabulary, the unknown words and the final
@@ -110,7 +106,7 @@ def query_typo_correction(spark: SparkSession, data_dir: str, min_frequency: int
     # for each of those.
     events = cut_lineage(normalized_events(spark, data_dir).select(
         "partition_id", "log_offset", "msg_key", "ts", "user_id", "query"))
-    vocabulary = query_vocabulary(events, products(spark, data_dir), min_frequency, min_share)
+    vocabulary = query_vocabulary(events, products(spark, data_dir), min_frequency)
     return correct_queries(events, vocabulary).select(
         "partition_id", "log_offset", "msg_key", "ts", "user_id", "query", "original_query",
         "replaced", "discarded")

@@ -8,15 +8,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str | None = "local[*]", app_name: str = "streamlens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Build a session with the settings the jobs expect (UTC, AQE on, UI off)."""
+def build_session(master: str | None = None, app_name: str = "streamlens",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Build a session with the settings the jobs expect (UTC, AQE on, UI off).
+
+    Without ``master`` and ``shuffle_partitions`` the cluster's own settings stand.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     builder = (
         builder
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -30,6 +32,8 @@ def build_session(master: str | None = "local[*]", app_name: str = "streamlens",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

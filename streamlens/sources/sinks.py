@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,22 +20,11 @@ def write_records(records: DataFrame, path: str, mode: str = "errorifexists") ->
     records.select("key", "value").write.mode(mode).parquet(path)
 
 
-def write_kafka(records: DataFrame, servers: str, topic: str) -> None:
-    """Write (key, value) byte records to a Kafka topic (needs the Kafka connector)."""
-    (records.select("key", "value").write.format("kafka")
-     .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
-
-
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     """Write tap lines as a text folder, one line per row."""
     lines.select(column).write.text(path)
 
 
-def print_lines(lines: DataFrame, column: str = "line", rows: int = 20) -> None:
-    """Print tap lines to the console (a batch preview; streams use the console sink)."""
-    lines.select(column).show(rows, truncate=False)
-
-
 class TrendTable:
     """A table of the latest count per keyword and window, fed by trend changelog records.
 
@@ -47,18 +38,20 @@ class TrendTable:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def _versions(self, spark: SparkSession) -> list[int]:
+    def _versions(self, spark: SparkSession) -> list[tuple[int, str]]:
+        """Committed versions and their folders; a write that crashed leaves none."""
         jvm = spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/version=*/_SUCCESS")
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         found = fs.globStatus(path) or []
-        return sorted(int(str(s.getPath().getParent().getName()).split("=", 1)[1]) for s in found)
+        folders = [s.getPath().getParent() for s in found]
+        return sorted((int(f.getName().split("=", 1)[1].split("-")[0]), f.toString()) for f in folders)
 
     def state(self, spark: SparkSession) -> DataFrame | None:
         versions = self._versions(spark)
         if not versions:
             return None
-        return spark.read.parquet(f"{self.root}/version={versions[-1]}")
+        return spark.read.parquet(versions[-1][1])
 
     def apply(self, records: DataFrame) -> int:
         """Apply trend records (msg_key, msg_value, record_ts, partition_id, log_offset)."""
@@ -71,8 +64,8 @@ class TrendTable:
         latest = incoming.groupBy("msg_key").agg(F.max("entry").alias("entry"))
         table = latest.select("msg_key", "entry")
         versions = self._versions(spark)
-        version = versions[-1] + 1 if versions else 1
-        table.write.parquet(f"{self.root}/version={version}")
+        version = versions[-1][0] + 1 if versions else 1
+        table.write.parquet(f"{self.root}/version={version}-{uuid.uuid4().hex}")
         return version
 
     def read(self, spark: SparkSession, window_ms: int) -> DataFrame:

@@ -52,6 +52,11 @@ def drop_redelivered(stream: DataFrame, retention: str = DEDUP_RETENTION) -> Dat
             .drop("_arrival"))
 
 
+def of_topic(records: DataFrame, topic: str | None) -> DataFrame:
+    """The records of one topic (all without one), chosen before copies are looked for."""
+    return records if topic is None else records.where(F.col("topic") == topic)
+
+
 @dataclass
 class StreamRun:
     """A started streaming job, with where it writes and how to read its output."""
@@ -99,7 +104,7 @@ def start_text_job(records: DataFrame, transform, topic: str | None, output: str
     ``kafka.bootstrap.servers`` and ``topic``) the records go to a topic
     instead, at least once.
     """
-    texts = decode_records(drop_redelivered(records), topic)
+    texts = decode_records(drop_redelivered(of_topic(records, topic)), topic)
     out = texts.withColumn("msg_value", transform(F.col("msg_value"))).select(*TEXT_COLUMNS)
     if kafka:
         writer = (out.select(F.encode("msg_key", "UTF-8").alias("key"),
@@ -128,10 +133,10 @@ def start_taps(records: DataFrame, transform, topic: str | None, input_label: st
     The tap reads the topic on its own and leaves the job's streams as they are.
     """
     from streamlens.operators.text_jobs import labelled_taps
-    texts = decode_records(drop_redelivered(records), topic)
+    texts = decode_records(drop_redelivered(of_topic(records, topic)), topic)
     lines = labelled_taps(texts, transform, input_label, output_label).select("line")
     if output is None:
-        writer = lines.writeStream.format("console").option("truncate", "false")
+        writer = lines.writeStream.format("console").option("truncate", "false").option("numRows", 2_000_000_000)
     else:
         writer = lines.writeStream.format("text").option("path", output)
     writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
@@ -280,14 +285,20 @@ TREND_SCHEMA = T.StructType([
 ])
 
 
-def keyword_stream(events: DataFrame, window_ms: int = TREND_WINDOW_MS) -> DataFrame:
-    """Keyword rows of a cleaned event stream, with an event-time watermark of one window.
+# How far one source partition may lag behind the fastest one. The watermark is
+# common to all partitions, so windows stay open this long; counts are emitted at once.
+PARTITION_LAG_MS = 3_600_000
+
+
+def keyword_stream(events: DataFrame, window_ms: int = TREND_WINDOW_MS,
+                   lag_ms: int = PARTITION_LAG_MS) -> DataFrame:
+    """Keyword rows of a cleaned event stream, with an event-time watermark behind all partitions.
 
-    Copies are dropped under the same watermark: a copy older than it belongs
-    to a window that has closed under zero grace anyway.
+    On-time rows of a partition that lags by up to ``lag_ms`` are counted, and
+    so are late rows within it. Copies are dropped under the same watermark.
     """
     events = (events.select(*RECORD_ID, "ts", "query")
-              .withWatermark("ts", f"{window_ms} milliseconds")
+              .withWatermark("ts", f"{max(window_ms, lag_ms)} milliseconds")
               .dropDuplicatesWithinWatermark(RECORD_ID))
     return explode_keywords(events, keep=["ts"])
 
