@@ -41,11 +41,11 @@ class TrendTable:
     def _versions(self, spark: SparkSession) -> list[tuple[int, str]]:
         """Committed versions and their folders; a write that crashed leaves none."""
         jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/version=*/_SUCCESS")
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/version=*/write=*/_SUCCESS")
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         found = fs.globStatus(path) or []
         folders = [s.getPath().getParent() for s in found]
-        return sorted((int(f.getName().split("=", 1)[1].split("-")[0]), f.toString()) for f in folders)
+        return sorted((int(f.getParent().getName().split("=", 1)[1]), f.toString()) for f in folders)
 
     def state(self, spark: SparkSession) -> DataFrame | None:
         versions = self._versions(spark)
@@ -65,7 +65,7 @@ class TrendTable:
         table = latest.select("msg_key", "entry")
         versions = self._versions(spark)
         version = versions[-1][0] + 1 if versions else 1
-        table.write.parquet(f"{self.root}/version={version}-{uuid.uuid4().hex}")
+        table.write.parquet(f"{self.root}/version={version}/write={uuid.uuid4().hex}")
         return version
 
     def read(self, spark: SparkSession, window_ms: int) -> DataFrame:

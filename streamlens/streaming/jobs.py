@@ -406,7 +406,7 @@ def start_trending_changelog(events: DataFrame, output: str, checkpoint: str,
     """
     if shards is None:
         shards = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (keyword_stream(events, window_ms)
+    rows = (keyword_stream(events, window_ms, lag_ms=0)
             .withColumn("window_start_ms",
                         F.unix_millis(F.window("ts", f"{window_ms} milliseconds").start))
             .withColumn("shard", F.pmod(F.xxhash64("keyword"), F.lit(shards))))
@@ -565,7 +565,7 @@ def start_trending_approx(events: DataFrame, output: str, checkpoint: str,
     """
     if shards is None:
         shards = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (keyword_stream(events, window_ms)
+    rows = (keyword_stream(events, window_ms, lag_ms=0)
             .withColumn("window_start_ms",
                         F.unix_millis(F.window("ts", f"{window_ms} milliseconds").start))
             .withColumn("shard", F.pmod(F.xxhash64("keyword"), F.lit(shards))))
