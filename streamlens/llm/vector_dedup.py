@@ -101,7 +101,7 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     flips = F.array(F.lit(0), *[F.lit(1 << i) for i in range(bits)])
     tables = codes.select("id", *names, F.posexplode(F.array(*names)).alias("table", "own")).select(
         "id", *names, "table", "own", F.explode(flips).alias("flip")).withColumn("key", F.expr("own ^ flip"))
-    a, b = tables.alias("a"), tables.alias("b")
+    a, b = tables.alias("a"), tables.hint("shuffle_hash").alias("b")
     differ = "(a.own ^ b.own)"
     first_table = " and ".join(["true"] + [f"(a.table <= {t} or bit_count(a.k{t} ^ b.k{t}) > 2)"
                                            for t in range(n_tables - 1)])
