@@ -101,13 +101,17 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     flips = F.array(F.lit(0), *[F.lit(1 << i) for i in range(bits)])
     tables = codes.select("id", *names, F.posexplode(F.array(*names)).alias("table", "own")).select(
         "id", *names, "table", "own", F.explode(flips).alias("flip")).withColumn("key", F.expr("own ^ flip"))
-    a, b = tables.alias("a"), tables.hint("shuffle_hash").alias("b")
+    a, b = tables.alias("a"), tables.alias("b")
     differ = "(a.own ^ b.own)"
     first_table = " and ".join(["true"] + [f"(a.table <= {t} or bit_count(a.k{t} ^ b.k{t}) > 2)"
                                            for t in range(n_tables - 1)])
+    # Linked vectors rarely differ in more bits than this (four standard deviations at the threshold).
+    flip, width = math.acos(min_cosine) / math.pi, bits * n_tables
+    most = math.ceil(width * flip + 4 * math.sqrt(width * flip * (1 - flip)))
+    distance = " + ".join(f"bit_count(a.{k} ^ b.{k})" for k in names)
     pairs = a.join(b, F.expr(
         f"a.table = b.table and a.key = b.key and a.id < b.id and bit_count({differ}) <= 2 "
-        f"and a.key = a.own ^ ({differ} & -{differ}) and {first_table}")).select(
+        f"and a.key = a.own ^ ({differ} & -{differ}) and {distance} <= {most} and {first_table}")).select(
         F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
     @F.pandas_udf("double")
