@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +17,11 @@ from streamlens.session import cut_lineage
 # Pieces hold spaces only at their start and no line breaks, so no piece crosses these units.
 # Words beyond 1,000 characters are cut, which bounds the work for one unit; a merge across a cut is lost.
 UNIT = r"\x20{0,1000}[^\x20\n]{1,1000}|\x20{1,1000}|\n"
-HEAD_SHARE = 2 ** -21  # units at least this frequent are sent to all tasks: at most 2^21 of them
-
+# Where no piece joins Latin letters to other characters, words also end between the two: far fewer distinct units.
+LATIN = r"A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F\u1E00-\u1EFF"
+LETTER_UNIT = rf"\x20{{0,1000}}[{LATIN}]{{1,1000}}|\x20{{0,1000}}[^\x20\n{LATIN}]{{1,1000}}|\x20{{1,1000}}|\n"
+KNOWN_UNITS = 2 ** 18  # at most so many units, the most frequent ones, are sent to all tasks
+TALLIED_UNITS = 300_000  # distinct units that a task counts before it passes its counts on
 UNITS_PER_TASK = 50_000
 
 
@@ -52,6 +56,12 @@ class PieceModel:
         return cls(pieces, byte_ids if any(byte_ids) else [unknown] * 256,
                    proto.trainer_spec.model_type == proto.trainer_spec.BPE, unknown, raw)
 
+    @property
+    def unit(self) -> str:
+        """The pattern of the units that no piece crosses."""
+        crossing = re.compile(rf"[{LATIN}][^{LATIN}]|[^\x20{LATIN}][{LATIN}]")
+        return UNIT if any(crossing.search(p) for p, _, _ in self.pieces) else LETTER_UNIT
+
 
 def lattice(units: DataFrame, model: PieceModel) -> DataFrame:
     """One row per distinct ``unit``: ``edges``, the pieces found in it as (order, start, end, id).
@@ -126,7 +136,7 @@ def unit_codes(units: DataFrame, model: PieceModel) -> DataFrame:
     """The piece ids of every distinct ``unit``."""
     path = (merged if model.merges else most_likely)(F.col("unit"), F.col("edges"))
     found = lattice(units, model).select("unit", path.alias("path"))
-    in_order = F.array_sort(F.transform("path", lambda e: F.struct(
+    in_order = F.sort_array(F.transform("path", lambda e: F.struct(
         e["start"].alias("start"), spelled(F.col("unit"), e, model).alias("ids"))))
     return found.select("unit", F.flatten(F.transform(in_order, lambda e: e["ids"])).alias("ids"))
 
@@ -137,6 +147,16 @@ def marked(text: Column) -> Column:
     return F.when(text == "", text).otherwise(F.concat(F.lit(" "), text))
 
 
+def most_frequent(counts: DataFrame, most: int) -> tuple[int, int]:
+    """The number of units, and the least count, a power of two, that at most ``most`` units reach."""
+    by_digits = counts.groupBy(F.length(F.bin("count")).alias("digits")).agg(F.count(F.lit(1)).alias("n"))
+    sizes = {r.digits: r.n for r in by_digits.collect()}  # a row for each power of two
+    digits = 64
+    while digits > 1 and sum(n for d, n in sizes.items() if d >= digits - 1) <= most:
+        digits -= 1
+    return sum(sizes.values()), 2 ** (digits - 1)
+
+
 def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id and ``ids``, the piece ids of its text.
 
@@ -146,21 +166,36 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", tex
     an empty table gives no rows, and other columns are ignored.
     """
     spark = docs.sparkSession
+    pattern = model.unit
     rows = docs.select(F.col(id_col).alias("id"), marked(F.col(text_col)).alias("text")).withColumn(
         "key", F.xxhash64("id", "text"))
-    counts = rows.select(F.explode(F.regexp_extract_all("text", F.lit(UNIT), 0)).alias("unit")).groupBy("unit").count()
-    counts = cut_lineage(counts, "units")
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = F.col("count") >= max(1, int(total * HEAD_SHARE))
+    unit = re.compile(pattern)
+
+    def tally(batches):
+        seen: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                seen.update(unit.findall(text))
+                if len(seen) > TALLIED_UNITS:
+                    yield pd.DataFrame(seen.items(), columns=["unit", "n"])
+                    seen.clear()
+        yield pd.DataFrame(seen.items(), columns=["unit", "n"])
+
+    counts = cut_lineage(rows.select("text").mapInPandas(tally, "unit string, n long")
+                         .groupBy("unit").agg(F.sum("n").alias("count")), "units")
+    distinct, least = most_frequent(counts, KNOWN_UNITS)
     spread = max(spark.sparkContext.defaultParallelism, distinct // UNITS_PER_TASK)
-    codes = cut_lineage(unit_codes(counts.select("unit").repartition(spread, "unit"), model), "unit-codes")
-    head = codes.join(counts.where(frequent), "unit").select("unit", "ids").toPandas()
-    known = spark.sparkContext.broadcast({u: np.asarray(i, np.int32) for u, i in zip(head["unit"], head["ids"])})
-    unit = re.compile(UNIT)
+    codes = cut_lineage(unit_codes(counts.repartition(spread, "unit"), model), "unit-codes")
+    head = codes.join(counts.where(F.col("count") >= least), "unit").select("unit", "ids").toArrow()
+    ids = head["ids"].combine_chunks()
+    flat, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+    known = spark.sparkContext.broadcast({
+        u: flat[i:j].tobytes() for u, i, j in zip(head["unit"].to_pylist(), ends, ends[1:])})
 
     @F.pandas_udf("array<string>")
     def others(texts: pd.Series) -> pd.Series:
-        return pd.Series([list({*unit.findall(t)} - known.value.keys()) for t in texts], dtype=object)
+        table = known.value
+        return pd.Series([[u for u in {*unit.findall(t)} if u not in table] for t in texts], dtype=object)
 
     tail = (rows.select("key", others("text").alias("units")).dropDuplicates(["key"])
             .select("key", F.explode("units").alias("unit")).join(codes, "unit")
@@ -170,9 +205,8 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", tex
     def encode(texts: pd.Series, units: pd.Series, codes: pd.Series) -> pd.Series:
         out, table = [], known.value
         for text, names, own in zip(texts, units, codes):
-            extra = {} if names is None else dict(zip(names, own))
-            parts = [table[u] if u in table else extra[u] for u in unit.findall(text)]
-            out.append(np.concatenate(parts) if parts else np.zeros(0, np.int32))
+            extra = {} if names is None else {u: np.asarray(i, np.int32).tobytes() for u, i in zip(names, own)}
+            out.append(np.frombuffer(b"".join([table.get(u) or extra[u] for u in unit.findall(text)]), np.int32))
         return pd.Series(out, dtype=object)
 
     return rows.join(tail, "key", "left").select(F.col("id").alias(id_col), encode("text", "units", "codes").alias("ids"))
