@@ -197,9 +197,9 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", tex
         table = known.value
         return pd.Series([[u for u in {*unit.findall(t)} if u not in table] for t in texts], dtype=object)
 
-    tail = (rows.select("key", others("text").alias("units")).dropDuplicates(["key"])
-            .select("key", F.explode("units").alias("unit")).join(codes, "unit")
-            .groupBy("key").agg(F.collect_list("unit").alias("units"), F.collect_list("ids").alias("codes")))
+    tail = (rows.select("key", F.explode(others("text")).alias("unit")).join(codes, "unit")
+            .groupBy("key").agg(F.collect_set(F.struct("unit", "ids")).alias("found"))
+            .select("key", F.col("found.unit").alias("units"), F.col("found.ids").alias("codes")))
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series, units: pd.Series, codes: pd.Series) -> pd.Series:
