@@ -14,7 +14,6 @@ from streamlens.session import cut_lineage
 
 VOCABULARY = 1_024      # words the model predicts by name, two places being for rare words and the end
 DIMENSIONS = 24
-TRAIN_SHARE = 0.3       # of the tokens of every task
 BATCH = 256
 NOISE = 64
 HEAD_SHARE = 2 ** -21   # words at least this frequent are sent to all tasks: at most 2^21 of them
@@ -143,27 +142,27 @@ class Words:
         return np.where(found, self.numbers[at], RARE), np.where(found, self.counts[at], 0)
 
 
-def _train(texts: DataFrame, words, frequencies: np.ndarray) -> LogBilinear:
-    """Train in every task on a share of its tokens, and average the models by tokens seen."""
+def learn(batches, words: Words, frequencies: np.ndarray):
+    """Train on every token of the column ``text``: the change of each parameter and the number of tokens."""
     start = LogBilinear.start(frequencies)
+    model, memory, seen = LogBilinear.from_flat(start.flat()), [], 0
+    for batch in batches:
+        for run in chunks(batch["text"]):
+            tokens, counts = text_tokens(run)
+            numbers = words.look_up(tokens)[0]
+            model.train(_contexts(numbers, counts), numbers, frequencies, seen, memory=memory)
+            seen += len(tokens)
+    if seen:
+        change = (model.flat() - start.flat()) * seen
+        yield pd.DataFrame({"place": np.arange(len(change), dtype=np.int32), "change": change, "seen": seen})
 
-    def learn(batches):
-        model, memory, seen = LogBilinear.from_flat(start.flat()), [], 0
-        for batch in batches:
-            for run in chunks(batch["text"]):
-                tokens, counts = text_tokens(run)
-                numbers = words.value.look_up(tokens)[0]
-                chosen = np.random.default_rng(int(tokens.sum() & np.uint64(2**63 - 1))).random(len(tokens)) < TRAIN_SHARE
-                model.train(_contexts(numbers, counts)[chosen], numbers[chosen], frequencies, seen,
-                            memory=memory)
-                seen += int(chosen.sum())
-        if seen:
-            change = (model.flat() - start.flat()) * seen
-            yield pd.DataFrame({"place": np.arange(len(change), dtype=np.int32), "change": change, "seen": seen})
-
-    changes = texts.mapInPandas(learn, "place int, change double, seen long").groupBy("place").agg(
+
+def _train(texts: DataFrame, words, frequencies: np.ndarray) -> LogBilinear:
+    """Train in every task on its texts, and average the models by tokens seen."""
+    changes = texts.mapInPandas(
+        lambda batches: learn(batches, words.value, frequencies), "place int, change double, seen long").groupBy("place").agg(
         (F.sum("change") / F.sum("seen")).alias("change")).toPandas()
-    values = start.flat()
+    values = LogBilinear.start(frequencies).flat()
     values[changes["place"]] += changes["change"]
     return LogBilinear.from_flat(values)
 
