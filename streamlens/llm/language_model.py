@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -12,11 +10,13 @@ from pyspark.sql import functions as F
 from streamlens.llm.shingles import chunks, word_hashes
 from streamlens.session import cut_lineage
 
-VOCABULARY = 1_024      # words the model predicts by name, two places being for rare words and the end
+LEAST_WORDS = 1_024     # words the model predicts by name in small corpora
+WORDS_PER_ROOT = 4      # and in larger ones, times the square root of the training tokens
 DIMENSIONS = 24
 BATCH = 256
 NOISE = 64
 HEAD_SHARE = 2 ** -21   # words at least this frequent are sent to all tasks: at most 2^21 of them
+SLICE = 8_192           # tokens whose scores are computed together
 END = np.uint64(1)      # stands for the end of a text among the word hashes
 RARE, STOP = 0, 1       # numbers of rare words and of the end in the model
 
@@ -43,74 +43,88 @@ def token_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-@dataclass
+def _log_shares(predicted: np.ndarray, outputs: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Log of the share that each row's wanted output has among all outputs."""
+    scores = predicted @ outputs.T
+    scores -= scores.max(axis=1, keepdims=True)
+    return scores[np.arange(len(wanted)), wanted] - np.log(np.exp(scores).sum(axis=1))
+
+
 class LogBilinear:
-    """P(word | two words before), from how well the sum of their mapped vectors matches each word's vector."""
+    """P(word | two words before), from how well the sum of their mapped vectors matches each word's vector.
 
-    contexts: np.ndarray  # vectors of a word standing one and two places before
-    targets: np.ndarray
-    bias: np.ndarray
+    Words are numbered by frequency, and neighbouring numbers form classes of
+    about the square root of all words. A word's probability is that of its
+    class times its share in the class, so its normaliser takes two small
+    matrix products however many words there are.
 
-    @classmethod
-    def start(cls, frequencies: np.ndarray, seed: int = 1) -> LogBilinear:
-        """Unigram frequencies as biases, and small random vectors."""
-        random, n = np.random.default_rng(seed), len(frequencies)
-        return cls(random.normal(0, 0.05, (2, n, DIMENSIONS)), random.normal(0, 0.05, (n, DIMENSIONS)),
-                   np.log(np.maximum(frequencies, 1e-9)))
+    ``table`` holds, one below the other, the vectors of words one place before,
+    of words two places before, of predicted words and of classes. The last
+    column is the bias of what is predicted.
+    """
 
-    def train(self, before: np.ndarray, words: np.ndarray, noise: np.ndarray, seed: int, rate: float = 0.1,
-              memory: list | None = None) -> None:
+    def __init__(self, frequencies: np.ndarray, seed: int = 1):
+        """Unigram frequencies as biases, and small random vectors."""
+        n = self.n = len(frequencies)
+        self.width = int(np.ceil(np.sqrt(n)))
+        classes = np.add.reduceat(frequencies, np.arange(0, n, self.width))
+        self.noise = [(2 * n, frequencies), (3 * n, classes)]
+        self.table = np.random.default_rng(seed).normal(0, 0.05, (3 * n + len(classes), DIMENSIONS + 1)).astype(np.float32)
+        self.table[:n, -1], self.table[n:2 * n, -1] = 1, 0
+        for first, shares in self.noise:
+            self.table[first:first + len(shares), -1] = np.log(np.maximum(shares, 1e-9))
+        self.past = np.zeros(len(self.table), np.float32)
+
+    def train(self, before: np.ndarray, words: np.ndarray, seed: int, rate: float = 0.1) -> None:
         """One pass of noise-contrastive estimation.
 
-        The model learns to tell the words that follow their contexts from words
-        drawn from ``noise``, the unigram distribution. A batch shares its noise
-        words, which makes their scores one matrix product. Step sizes adapt to
-        each parameter (AdaGrad); ``memory`` carries them from call to call.
+        The model learns to tell the words that follow their contexts, and
+        their classes, from ones drawn from the unigram distribution. A batch
+        shares what is drawn, which makes the scores one matrix product. Step
+        sizes adapt to each vector (AdaGrad).
         """
-        parameters = [*self.contexts, self.targets, self.bias]
-        memory = [] if memory is None else memory
-        memory += [np.full_like(p, 1e-3) for p in parameters[len(memory):]]
-        random, log_noise, ratio = np.random.default_rng(seed), np.log(np.maximum(noise, 1e-9)), np.log(NOISE)
+        random, table = np.random.default_rng(seed), self.table
+        drawing = [(first, np.cumsum(shares[:-1]), np.log(np.maximum(shares, 1e-9) * NOISE).astype(np.float32))
+                   for first, shares in self.noise]
         for at in range(0, len(words), BATCH):
             context, word = before[at:at + BATCH], words[at:at + BATCH]
-            drawn = random.choice(len(noise), NOISE, p=noise)
-            predicted = self.contexts[0][context[:, 0]] + self.contexts[1][context[:, 1]]
-            right = (predicted * self.targets[word]).sum(axis=1) + self.bias[word] - log_noise[word] - ratio
-            wrong = predicted @ self.targets[drawn].T + (self.bias - log_noise)[drawn] - ratio
-            up, down = 1 / (1 + np.exp(np.clip(right, -30, 30))), 1 / (1 + np.exp(-np.clip(wrong, -30, 30)))
-            change = up[:, None] * self.targets[word] - down @ self.targets[drawn]
-            slopes = [np.zeros_like(p) for p in parameters]
-            for place in range(2):
-                np.add.at(slopes[place], context[:, place], change)
-            np.add.at(slopes[2], word, up[:, None] * predicted)
-            np.add.at(slopes[2], drawn, -down.T @ predicted)
-            np.add.at(slopes[3], word, up)
-            np.add.at(slopes[3], drawn, -down.sum(axis=0))
-            for parameter, slope, past in zip(parameters, slopes, memory):
-                slope /= len(word)
-                past += slope ** 2
-                parameter += rate * slope / np.sqrt(past)
-
-    def flat(self) -> np.ndarray:
-        return np.concatenate([self.contexts.ravel(), self.targets.ravel(), self.bias])
-
-    @classmethod
-    def from_flat(cls, values: np.ndarray) -> LogBilinear:
-        n = len(values) // (3 * DIMENSIONS + 1)
-        contexts, targets, bias = np.split(values, [2 * n * DIMENSIONS, 3 * n * DIMENSIONS])
-        return cls(contexts.reshape(2, n, DIMENSIONS), targets.reshape(n, DIMENSIONS), bias)
-
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Scores by (one before, word) and (two before, word), and the log normaliser by context pair.
-
-        The score of a word is a sum over its two context words, so the sum of
-        the exponentials over all words is one matrix product for all contexts.
-        """
-        one = self.contexts[0] @ self.targets.T + self.bias
-        two = self.contexts[1] @ self.targets.T
-        top_one, top_two = one.max(axis=1, keepdims=True), two.max(axis=1, keepdims=True)
-        total = np.exp(one - top_one) @ np.exp(two - top_two).T
-        return one, two, np.log(np.maximum(total, 1e-300)) + top_one + top_two.T
+            one, two = context[:, 0], self.n + context[:, 1]
+            predicted = table[one] + table[two]
+            change, rows, slopes = np.zeros_like(predicted), [one, two], []
+            for (first, sums, log_noise), wanted in zip(drawing, (word, word // self.width)):
+                drawn = np.searchsorted(sums, random.random(NOISE), side="right")
+                right, wrong = table[first + wanted], table[first + drawn]
+                up = 1 / (1 + np.exp(np.clip(np.einsum("ij,ij->i", predicted, right) - log_noise[wanted], -30, 30)))
+                down = 1 / (1 + np.exp(np.clip(log_noise[drawn] - predicted @ wrong.T, -30, 30)))
+                change += up[:, None] * right - down @ wrong
+                rows += [first + wanted, first + drawn]
+                slopes += [up[:, None] * predicted, -down.T @ predicted]
+            change[:, -1] = 0
+            self._step(np.concatenate(rows), np.concatenate([change, change, *slopes]), rate)
+
+    def _step(self, rows: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+        """Move vectors along their slopes; those of one vector are summed."""
+        order = np.argsort(rows, kind="stable")
+        rows = rows[order]
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        rows, slopes = rows[starts], np.add.reduceat(slopes[order], starts)
+        self.past[rows] += np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
+        self.table[rows] += rate * slopes / np.sqrt(self.past[rows] + 1e-3)[:, None]
+
+    def log_probabilities(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Natural logarithm of the probability of each word after the two before it."""
+        out = np.empty(len(words))
+        outputs, classes = self.table[2 * self.n:3 * self.n], self.table[3 * self.n:]
+        order = np.argsort(words // self.width, kind="stable")
+        ends = np.searchsorted(words[order] // self.width, np.arange(len(classes)), side="right")
+        for k, (start, end) in enumerate(zip([0, *ends], ends)):
+            for at in range(start, end, SLICE):
+                rows = order[at:min(at + SLICE, end)]
+                predicted = self.table[before[rows, 0]] + self.table[self.n + before[rows, 1]]
+                members = outputs[k * self.width:(k + 1) * self.width]
+                out[rows] = (_log_shares(predicted, classes, np.full(len(rows), k))
+                             + _log_shares(predicted, members, words[rows] - k * self.width))
+        return out
 
 
 def _contexts(numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -121,13 +135,13 @@ def _contexts(numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """Frequent tokens with their counts; the most frequent ones have a number in the model."""
+    """Frequent tokens with their counts; the ``named`` most frequent ones have a number in the model."""
 
-    def __init__(self, tokens: np.ndarray, counts: np.ndarray):
+    def __init__(self, tokens: np.ndarray, counts: np.ndarray, named: int = LEAST_WORDS):
         order = np.argsort(tokens.view(np.uint64))
         self.tokens, self.counts = tokens.view(np.uint64)[order], counts[order]
         rank = np.lexsort((self.tokens, -self.counts))
-        named = [i for i in rank[:VOCABULARY] if self.tokens[i] != END][:VOCABULARY - 2]
+        named = rank[self.tokens[rank] != END][:named]
         self.numbers = np.zeros(len(order), np.int32)
         self.numbers[named] = np.arange(2, len(named) + 2)
         self.numbers[self.tokens == END] = STOP
@@ -142,29 +156,67 @@ class Words:
         return np.where(found, self.numbers[at], RARE), np.where(found, self.counts[at], 0)
 
 
+def named_words(n_tokens: int) -> int:
+    """How many words the model predicts by name after ``n_tokens`` training tokens."""
+    return max(LEAST_WORDS, int(WORDS_PER_ROOT * n_tokens ** 0.5))
+
+
+def least_count(counts: DataFrame, words: int) -> int:
+    """A count that at least ``words`` words reach, or all words if there are fewer."""
+    sizes = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).toPandas().sort_values("n", ascending=False)
+    reached = sizes["n"][sizes["words"].cumsum() >= words]
+    return int(reached.iloc[0]) if len(reached) else 1
+
+
 def learn(batches, words: Words, frequencies: np.ndarray):
-    """Train on every token of the column ``text``: the change of each parameter and the number of tokens."""
-    start = LogBilinear.start(frequencies)
-    model, memory, seen = LogBilinear.from_flat(start.flat()), [], 0
+    """Train on every token of the column ``text``: the change of each vector moved and the number of tokens."""
+    model, seen = LogBilinear(frequencies), 0
     for batch in batches:
         for run in chunks(batch["text"]):
             tokens, counts = text_tokens(run)
             numbers = words.look_up(tokens)[0]
-            model.train(_contexts(numbers, counts), numbers, frequencies, seen, memory=memory)
+            model.train(_contexts(numbers, counts), numbers, seen)
             seen += len(tokens)
-    if seen:
-        change = (model.flat() - start.flat()) * seen
-        yield pd.DataFrame({"place": np.arange(len(change), dtype=np.int32), "change": change, "seen": seen})
+    moved = np.flatnonzero(model.past)
+    changes = model.table[moved] - LogBilinear(frequencies).table[moved]
+    for at in range(0, len(moved), SLICE):
+        yield pd.DataFrame({"place": moved[at:at + SLICE], "change": [c.tobytes() for c in changes[at:at + SLICE]],
+                            "seen": seen})
 
 
-def _train(texts: DataFrame, words, frequencies: np.ndarray) -> LogBilinear:
-    """Train in every task on its texts, and average the models by tokens seen."""
-    changes = texts.mapInPandas(
-        lambda batches: learn(batches, words.value, frequencies), "place int, change double, seen long").groupBy("place").agg(
-        (F.sum("change") / F.sum("seen")).alias("change")).toPandas()
-    values = LogBilinear.start(frequencies).flat()
-    values[changes["place"]] += changes["change"]
-    return LogBilinear.from_flat(values)
+def average_changes(batches):
+    """For changes sorted by place: their average at each place, weighted by tokens seen."""
+    place, total, weight = None, 0.0, 0
+    for batch in batches:
+        if not len(batch):
+            continue
+        places, seen = batch["place"].to_numpy(), batch["seen"].to_numpy()
+        starts = np.flatnonzero(np.diff(places, prepend=places[0] - 1))
+        changes = np.frombuffer(b"".join(batch["change"]), np.float32).reshape(len(batch), -1)
+        totals, weights = np.add.reduceat(changes * seen[:, None].astype(float), starts), np.add.reduceat(seen, starts)
+        places = places[starts]
+        if place == places[0]:
+            totals[0] += total
+            weights[0] += weight
+        elif place is not None:
+            yield pd.DataFrame({"place": [place], "change": [(total / weight).astype(np.float32).tobytes()]})
+        means = (totals[:-1] / weights[:-1, None]).astype(np.float32)
+        yield pd.DataFrame({"place": places[:-1], "change": [m.tobytes() for m in means]})
+        place, total, weight = places[-1], totals[-1], weights[-1]
+    if place is not None:
+        yield pd.DataFrame({"place": [place], "change": [(total / weight).astype(np.float32).tobytes()]})
+
+
+def _train(texts: DataFrame, words, frequencies) -> LogBilinear:
+    """Train in every task on its texts, and average each vector over the tasks that moved it."""
+    changes = (texts.mapInPandas(lambda batches: learn(batches, words.value, frequencies.value),
+                                 "place long, change binary, seen long")
+               .repartition("place").sortWithinPartitions("place")
+               .mapInPandas(average_changes, "place long, change binary").toPandas())
+    model = LogBilinear(frequencies.value)
+    if len(changes):
+        model.table[changes["place"]] += np.frombuffer(b"".join(changes["change"]), np.float32).reshape(len(changes), -1)
+    return model
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -173,8 +225,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Tokens are the words, without regard to the case of A-Z, and one end.
     ``base_score`` is the log10 probability under add-one unigram counts of all
     training documents; ``score`` is that of the log-bilinear model, which
-    shares out the probability of rare words by their counts. Six in seven
-    documents train. Null texts are empty and score their end only; rows that
+    shares out the probability of rare words by their counts. It knows more
+    words by name the more tokens train it. Six in seven documents train. Null texts are empty and score their end only; rows that
     repeat are scored alike; without training documents every token is unseen.
     An empty table gives no rows; other columns are ignored.
 
@@ -186,24 +238,24 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     training = rows.where(~F.col("held_out")).select("text")
     counts = cut_lineage(token_counts(training), "token-counts")
     n, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    head = counts.where(F.col("n") >= max(1, int(n * HEAD_SHARE))).toPandas()
-    known = Words(head["token"].to_numpy(np.int64), head["n"].to_numpy(np.int64))
+    named_size = named_words(n)
+    least = min(max(1, int(n * HEAD_SHARE)), least_count(counts, named_size + 1))
+    head = counts.where(F.col("n") >= least).toPandas()
+    known = Words(head["token"].to_numpy(np.int64), head["n"].to_numpy(np.int64), named_size)
     words = spark.sparkContext.broadcast(known)
     named = np.bincount(known.numbers, weights=known.counts, minlength=known.size)
     rare_tokens, rare_kinds = n - named[1:].sum(), distinct - int((known.numbers > 0).sum())
     named[RARE] = rare_tokens
-    model = _train(training, words, (named + 1) / (named + 1).sum())
-    parameters = spark.sparkContext.broadcast(model.flat())
+    frequencies = spark.sparkContext.broadcast((named + 1) / (named + 1).sum())
+    trained = spark.sparkContext.broadcast(_train(training, words, frequencies))
 
     def score(batches):
-        one, two, normaliser = LogBilinear.from_flat(parameters.value).tables()
         for batch in batches:
             parts = []
             for run in chunks(batch["text"]):
                 tokens, sizes = text_tokens(run)
                 numbers, seen = words.value.look_up(tokens)
-                before = _contexts(numbers, sizes)
-                log_p = one[before[:, 0], numbers] + two[before[:, 1], numbers] - normaliser[before[:, 0], before[:, 1]]
+                log_p = trained.value.log_probabilities(_contexts(numbers, sizes), numbers)
                 logs, starts = np.log10(seen + 1.0), np.cumsum(sizes) - sizes
                 tail = [t[s == 0].view(np.int64) for t, s in zip(np.split(tokens, starts[1:]), np.split(seen, starts[1:]))]
                 parts.append(pd.DataFrame({
