@@ -32,9 +32,9 @@ FURNITURE_NAMES = {
 
 
 class Element:
-    """An open element: its tag, its path of tags and names, and whether it is page furniture."""
+    """An open element: its tag, its path of tags and names, and whether it is page furniture or holds an article."""
 
-    __slots__ = ("furniture", "main", "path", "tag")
+    __slots__ = ("furniture", "holds_article", "main", "path", "tag")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         names = [w for m in ATTRIBUTE.finditer(attributes) for w in (m[2] or m[3] or m[4] or "").lower().split()]
@@ -43,6 +43,7 @@ class Element:
         self.path = (parent.path + ">" if parent else "") + ".".join([tag, *sorted(set(names))])
         self.furniture = tag in FURNITURE_TAGS or (tag not in ("html", "body") and bool(parts & FURNITURE_NAMES))
         self.main = tag in MAIN or "main" in names
+        self.holds_article = False  # until an article or main element opens in it
 
 
 def page_blocks(html: str | None) -> list[tuple[list[Element], str]]:
@@ -95,6 +96,9 @@ def page_blocks(html: str | None) -> list[tuple[list[Element], str]]:
             if tag not in SPACED:
                 flush()
             stack.append(Element(tag, match[3], stack[-1] if stack else None))
+            if tag in MAIN:
+                for element in stack:
+                    element.holds_article = True
     pieces.append(unescape(html[at:]))
     flush()
     return blocks

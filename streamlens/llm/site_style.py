@@ -21,25 +21,28 @@ def host(url_col: str):
 
 
 def style_nodes(batches):
-    """For pages (host, html): each container's path with hashes of its layout and its content."""
+    """For pages (host, html): each container's path with hashes of its layout, its content and the page's content."""
     for batch in batches:
         rows = []
         for site, html in zip(batch["host"], batch["html"]):
             layout: dict[str, list] = {}
             content: dict[str, list] = {}
+            page = []
             for stack, text in page_blocks(html):
                 if any(e.furniture for e in stack):
                     continue
+                page.append(text)
                 for depth, element in enumerate(stack):
-                    if element.tag in CONTAINERS:
+                    if element.tag in CONTAINERS and not element.holds_article:
                         child = stack[depth + 1].path if depth + 1 < len(stack) else "#text"
                         inner = layout.setdefault(element.path, [])
                         if not inner or inner[-1] != child:
                             inner.append(child)
                         content.setdefault(element.path, []).append(text)
-            rows += [(site, path, "|".join(layout[path]), "\n".join(content[path])) for path in layout]
-        frame = pd.DataFrame(rows, columns=["host", "path", "layout", "content"], dtype=object)
-        for column in ("layout", "content"):
+            whole = "\n".join(page)
+            rows += [(site, path, "|".join(layout[path]), "\n".join(content[path]), whole) for path in layout]
+        frame = pd.DataFrame(rows, columns=["host", "path", "layout", "content", "page"], dtype=object)
+        for column in ("layout", "content", "page"):
             frame[column] = pd.util.hash_array(frame[column].to_numpy(), categorize=False).astype("int64")
         yield frame
 
@@ -53,9 +56,10 @@ def unimportant_paths(pages: DataFrame, min_pages: int = MIN_PAGES,
     its layouts (which children follow one another) and that of its contents.
     Both are near 0 for a branch that looks and reads the same everywhere. With
     fewer than ``min_pages`` pages there is no evidence and the node stays.
+    Copies of a page count once, since they say nothing about what pages share.
     """
-    nodes = pages.mapInPandas(style_nodes, "host string, path string, layout long, content long")
-    counts = nodes.groupBy("host", "path", "layout", "content").count()
+    nodes = pages.mapInPandas(style_nodes, "host string, path string, layout long, content long, page long")
+    counts = nodes.distinct().groupBy("host", "path", "layout", "content").count()
 
     def entropy(by: str) -> DataFrame:
         share = counts.groupBy("host", "path", by).agg(F.sum("count").alias("n"))
@@ -73,7 +77,7 @@ def main_text(html: str | None, removed=()) -> str:
     """The blocks of the page's articles, or of the whole page without one, less furniture and removed paths."""
     kept, articles = [], []
     for stack, text in page_blocks(html):
-        if not any(e.furniture or e.path in removed for e in stack):
+        if not any(e.furniture or (e.path in removed and not e.holds_article) for e in stack):
             kept.append(text)
             if any(e.main for e in stack):
                 articles.append(text)
@@ -86,7 +90,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
     comments go by their element or name; unnamed containers go when the
-    site's style tree shows them to be the same on its pages. Null or empty
+    site's style tree shows them to be the same on its pages, unless they hold an
+    article. Null or empty
     pages have an empty text. Pages without a host form one site. Repeated rows
     are extracted alike; an empty table gives no rows; other columns are ignored.
     """
