@@ -23,6 +23,8 @@ SPACED = {"br", "td", "th", "wbr", "img"}  # parts of one block that white space
 MAIN = {"article", "main"}
 # Elements and names in class, id or role that mark page furniture.
 FURNITURE_TAGS = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "object"} | RAW
+# After these words, a name tells what the element has beside it or lacks, not what it is.
+BESIDE = re.compile(r"(?:^|[-_])(?:has|with|without|no)[-_].*")
 FURNITURE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "menu", "modal",
@@ -34,16 +36,21 @@ FURNITURE_NAMES = {
 class Element:
     """An open element: its tag, its path of tags and names, and whether it is page furniture or holds an article."""
 
-    __slots__ = ("furniture", "holds_article", "main", "path", "tag")
+    __slots__ = ("holds_article", "main", "named_furniture", "path", "tag")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         names = [w for m in ATTRIBUTE.finditer(attributes) for w in (m[2] or m[3] or m[4] or "").lower().split()]
-        parts = {part for name in names for part in re.split(r"[-_]+", name)}
+        parts = {part for name in names for part in re.split(r"[-_]+", BESIDE.sub("", name))}
         self.tag = tag
         self.path = (parent.path + ">" if parent else "") + ".".join([tag, *sorted(set(names))])
-        self.furniture = tag in FURNITURE_TAGS or (tag not in ("html", "body") and bool(parts & FURNITURE_NAMES))
+        self.named_furniture = tag not in ("html", "body") and bool(parts & FURNITURE_NAMES)
         self.main = tag in MAIN or "main" in names
-        self.holds_article = False  # until an article or main element opens in it
+        self.holds_article = False  # until an article or main element opens in it, or is it
+
+    @property
+    def furniture(self) -> bool:
+        """Whether the element is page furniture; a name alone doesn't make it so around an article."""
+        return self.tag in FURNITURE_TAGS or (self.named_furniture and not self.holds_article)
 
 
 def page_blocks(html: str | None) -> list[tuple[list[Element], str]]:
