@@ -15,9 +15,9 @@ WIDTH = 5
 MIN_JACCARD = 0.8
 HASHES = 128
 TREES = 40
-LEVELS = 16
-NEIGHBOURS = 2
+LEVELS = 8
 RECALL = 0.999
+BLOCK_SIGNATURES = 2_000
 BLOCK_TEXTS = 400
 BLOCK_WORDS = 400_000
 
@@ -27,15 +27,22 @@ _TERMS = _RANDOM.integers(0, 1 << 32, HASHES, dtype=np.uint32)
 _TREE_HASHES = np.stack([_RANDOM.permutation(HASHES)[:LEVELS] for _ in range(TREES)])
 
 
-def prefix_depth(min_jaccard: float, recall: float = RECALL, trees: int = TREES) -> int:
+def prefix_depth(min_jaccard: float, recall: float = RECALL, pairs: int = 50_000) -> int:
     """How many levels two trie labels must share: the most that still reach the recall.
 
-    The search starts at the longest prefix and shortens it until a pair at the
-    threshold shares a prefix in some tree with the wanted probability. It
-    stops at 8 levels at most, which fit one column.
+    The search starts at the longest prefix and shortens it until pairs at the
+    threshold share a prefix in some tree often enough. That is measured on
+    drawn signatures, because trees have hashes in common. Two texts agree in a
+    hash as often as they are similar, whatever the other texts are.
     """
-    depth = LEVELS // 2
-    while depth > 1 and 1 - (1 - min_jaccard ** depth) ** trees < recall:
+    agree = np.random.default_rng(11).random((pairs, HASHES)) < min_jaccard
+    depth = LEVELS
+    while depth > 1:
+        met = np.zeros(pairs, bool)
+        for hashes in _TREE_HASHES:
+            met |= agree[:, hashes[:depth]].all(axis=1)
+        if met.mean() >= recall:
+            break
         depth -= 1
     return depth
 
@@ -60,35 +67,76 @@ def signatures(batches, width: int = WIDTH):
             yield pd.concat(parts, ignore_index=True).assign(id=batch["id"].array)
 
 
-def tree_labels(batches):
-    """For batches of (id, signature): one label per tree, its first and last 8 levels as numbers."""
+def tree_labels(batches, depth: int):
+    """For batches of (id, signature): one label per tree, its first ``depth`` levels as a number."""
     for batch in batches:
         if len(batch):
             signature = np.frombuffer(b"".join(batch["signature"]), np.uint8).reshape(-1, HASHES)
             labels = np.ascontiguousarray(signature[:, _TREE_HASHES]).view(">i8").astype(np.int64)
             yield pd.DataFrame({"tree": np.tile(np.arange(TREES, dtype=np.int32), len(batch)),
-                                "prefix": labels[:, :, 0].ravel(), "rest": labels[:, :, 1].ravel(),
+                                "prefix": labels[:, :, 0].ravel() >> (8 * (LEVELS - depth)),
                                 "id": np.repeat(batch["id"].to_numpy(), TREES)})
 
 
-def trie_neighbours(batches, depth: int, reach: int = NEIGHBOURS):
-    """For labels in sorted order: pairs of close neighbours that share ``depth`` levels.
+def signature_links(batches, least: int):
+    """For signatures sorted by block: links that connect all texts whose signatures agree in ``least`` hashes.
 
-    A pair is missed where the order passes from one task to the next; it
-    meets again in other trees.
+    Texts reached already are not compared with one another, so a block of
+    near copies takes few comparisons and gives fewer links than texts.
     """
-    shift = 8 * (LEVELS // 2 - depth)
-    tail = None
+    def links(ids: np.ndarray, signature: np.ndarray) -> pd.DataFrame:
+        found = []
+        while len(ids) > 1:
+            reached, ids, signature = [(ids[0], signature[0])], ids[1:], signature[1:]
+            while reached and len(ids):
+                id_, own = reached.pop()
+                close = np.count_nonzero(signature == own, axis=1) >= least
+                if close.any():
+                    found += [(id_, other) for other in ids[close]]
+                    reached += zip(ids[close], signature[close])
+                    ids, signature = ids[~close], signature[~close]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+    key, ids, rows = None, [], []
     for batch in batches:
-        rows = batch if tail is None else pd.concat([tail, batch], ignore_index=True)
-        known = 0 if tail is None else len(tail)
-        tree, prefix, ids = rows["tree"].to_numpy(), rows["prefix"].to_numpy() >> shift, rows["id"].to_numpy()
-        for step in range(1, reach + 1):
-            same = (tree[step:] == tree[:-step]) & (prefix[step:] == prefix[:-step]) & (ids[step:] != ids[:-step])
-            same[:max(known - step, 0)] = False
-            a, b = ids[:-step][same], ids[step:][same]
-            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-        tail = rows.tail(reach)
+        out = []
+        for *own, id_, signature in zip(*(batch[c] for c in ("tree", "prefix", "low", "high", "id", "signature"))):
+            if own != key:
+                if len(ids) > 1:
+                    out.append(links(np.array(ids), np.frombuffer(b"".join(rows), np.uint8).reshape(-1, HASHES)))
+                key, ids, rows = own, [], []
+            ids.append(id_)
+            rows.append(signature)
+        if out:
+            yield pd.concat(out, ignore_index=True)
+    if len(ids) > 1:
+        yield links(np.array(ids), np.frombuffer(b"".join(rows), np.uint8).reshape(-1, HASHES))
+
+
+def candidate_links(unique: DataFrame, min_jaccard: float) -> DataFrame:
+    """Links (a, b) between texts that share a trie prefix and whose signatures agree enough.
+
+    All texts under a prefix are compared, in pairs of blocks of bounded size.
+    Trees that bring the same texts together are compared once.
+    """
+    depth = prefix_depth(min_jaccard)
+    least = int(np.ceil(HASHES * (min_jaccard - 4 * (min_jaccard * (1 - min_jaccard) / HASHES) ** 0.5)))
+    labels = unique.select("id", "signature").mapInPandas(
+        lambda batches: tree_labels(batches, depth), "tree int, prefix long, id long")
+    shared = (labels.groupBy("tree", "prefix")
+              .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"), F.max("id").alias("last"),
+                   F.bit_xor(F.xxhash64("id")).alias("members"))
+              .where("n > 1").groupBy("n", "first", "last", "members")
+              .agg(F.min(F.struct("tree", "prefix")).alias("label"))
+              .select("label.*", F.ceil(F.col("n") / BLOCK_SIGNATURES).cast("int").alias("blocks")))
+    side = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    return (labels.join(shared, ["tree", "prefix"]).withColumn("side", side)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .where((F.col("blocks") == 1) | (F.col("side") != F.col("other")))
+            .select("tree", "prefix", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "id")
+            .join(unique.select("id", "signature"), "id")
+            .repartition("tree", "prefix", "low", "high").sortWithinPartitions("tree", "prefix", "low", "high", "id")
+            .mapInPandas(lambda batches: signature_links(batches, least), "a long, b long").distinct())
 
 
 def _linked(texts: list[np.ndarray], min_jaccard: float) -> np.ndarray:
@@ -151,9 +199,9 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
     same text count as copies. An empty table gives no rows; other columns are
     ignored.
 
-    Copies are combined first. Labels of the remaining texts are sorted per
-    tree; close neighbours in a trie become candidates, and candidates whose
-    signatures agree enough are grouped. Inside a group all pairs are compared
+    Copies are combined first. The remaining texts that share a prefix in a
+    trie are candidates, and candidates whose signatures agree enough are
+    grouped. Inside a group all pairs are compared
     on their whole shingle sets, in blocks of bounded size, so links that the
     forest did not propose are found too and no pair leaves a task. The texts
     of the candidates come by a merge join at every size, so the cost grows evenly.
@@ -168,20 +216,7 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
         signed.where("words > 0").join(copies.where("copy_id is not null"), ["digest", "check"])
         .where("id = copy_id").select("id", "words", "copies", "signature").dropDuplicates(["id"]), "unique-texts")
 
-    depth = prefix_depth(min_jaccard)
-    pairs = (unique.select("id", "signature").mapInPandas(tree_labels, "tree int, prefix long, rest long, id long")
-             .repartitionByRange("tree", "prefix", "rest", "id").sortWithinPartitions("tree", "prefix", "rest", "id")
-             .mapInPandas(lambda batches: trie_neighbours(batches, depth), "a long, b long").distinct())
-    least = min_jaccard - 4 * (min_jaccard * (1 - min_jaccard) / HASHES) ** 0.5
-
-    @F.pandas_udf("double")
-    def agreement(x: pd.Series, y: pd.Series) -> pd.Series:
-        a, b = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, HASHES) for s in (x, y))
-        return pd.Series((a == b).mean(axis=1))
-
-    close = (pairs.join(unique.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a")
-             .join(unique.select(F.col("id").alias("b"), F.col("signature").alias("y")), "b")
-             .where(agreement("x", "y") >= least))
+    close = candidate_links(unique, min_jaccard)
     groups = cut_lineage(connected_components(close.select(F.col("a").alias("src"), F.col("b").alias("dst")))
                          .join(unique.select("id", "words", "copies"), "id"), "candidate-groups")
     blocks = groups.groupBy("component").agg(F.greatest(
