@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,45 +15,67 @@ from streamlens.session import cut_lineage
 # Wording of licence notices by family, as their publishers recommend it.
 TEMPLATES = {
     "apache": [
+        "Apache License 2.0", "SPDX-License-Identifier: Apache-2.0",
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
         "This project is released under the Apache License 2.0.",
     ],
     "mit": [
+        "MIT License", "SPDX-License-Identifier: MIT",
         "Released under the MIT License.",
         "This software is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
     ],
     "bsd": [
+        "BSD License", "SPDX-License-Identifier: BSD-3-Clause",
         "Licensed under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
     ],
     "gpl": [
+        "GNU General Public License", "GPL", "GPLv3", "SPDX-License-Identifier: GPL-3.0-or-later",
         "This work is licensed under the GNU General Public License, version 3.",
         "Released under the GNU GPL, version 2 or later.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
     ],
     "lgpl": [
+        "GNU Lesser General Public License", "LGPL", "LGPLv3", "SPDX-License-Identifier: LGPL-2.1-or-later",
         "Licensed under the GNU Lesser General Public License, version 2.1.",
         "This library is free software; you can redistribute it under the terms of the GNU Lesser General Public License.",
     ],
     "mpl": [
+        "Mozilla Public License", "SPDX-License-Identifier: MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License 2.0.",
     ],
     "cc-by": [
+        "CC BY 4.0", "Creative Commons Attribution 4.0",
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ],
     "cc-by-sa": [
+        "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0",
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ],
     "cc-by-nc": [
+        "CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0",
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "agpl": [
+        "GNU Affero General Public License", "AGPL", "AGPLv3", "SPDX-License-Identifier: AGPL-3.0-or-later",
+        "Licensed under the GNU Affero General Public License, version 3.",
+    ],
+    "isc": [
+        "ISC License", "SPDX-License-Identifier: ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    ],
+    "public-domain": [
+        "Released into the public domain.", "This work is dedicated to the public domain.",
+        "This is free and unencumbered software released into the public domain.",
+    ],
+    "all-rights-reserved": ["All rights reserved.", "Copyright 2020 the authors. All rights reserved."],
 }
 # Everyday sentences that use the same words without being a notice.
 OTHER_USES = [
@@ -62,20 +85,43 @@ OTHER_USES = [
     "Redistribution of wealth is a common theme.", "Without permission no person may use this road.",
     "The pub lost its license to sell drinks.", "A creative work needs time and attribution of credit.",
 ]
-# Every template holds at least one of these words, so a paragraph without them is no notice.
-CUES = r"(?i)licen[cs]e|permission is|redistribut|public domain|\bgpl\b"
 BACKGROUND_ROWS = 2_000
 MIN_SIMILARITY = 0.5
 
-_WORD = r"[a-z0-9]+"
+_WORD = r"[a-z]+"
+# A line break inside a sentence, with the comment signs that start the next line.
+_WRAP = r"(?<=[\p{L}\p{N},;()'\"-])[ \t\r]*\n[ \t]*(?:[#*;]+|//+)?[ \t]*(?=[\p{L}\p{N}(\"'])"
 
 
 def ngrams(text: str) -> list[str]:
-    """The distinct words and word pairs of a paragraph; numbers count as one word."""
-    words = [re.sub(r"^\d+$", "#", w) for w in re.findall(_WORD, text.lower())]
+    """The distinct words and word pairs of a paragraph, without numbers."""
+    words = re.findall(_WORD, text.lower().replace("licenc", "licens"))
     return sorted({*words, *map(" ".join, zip(words, words[1:]))})
 
 
+def cue_words(min_similarity: float, background: list[str]) -> list[str]:
+    """Words one of which every paragraph holds that is similar enough to a template.
+
+    The commonest words of the background are left out first, as long as what
+    remains of each template without the cue words is too little to reach the
+    similarity. So no notice is lost, and few other paragraphs are looked at.
+    """
+    common = Counter(w for text in background for w in re.findall(_WORD, text.lower()))
+    templates = [[set(g.split()) for g in ngrams(t)] for notices in TEMPLATES.values() for t in notices]
+    cues = set().union(*(g for grams in templates for g in grams))
+    for word in sorted(cues, key=lambda w: (-common[w], len(w), w)):
+        fewer = cues - {word}
+        if all(sum(not g & fewer for g in grams) < min_similarity * len(grams) for grams in templates):
+            cues = fewer
+    return sorted(cues)
+
+
+def similarity(text: str) -> float:
+    """The largest share of a template's n-grams that the text covers."""
+    own = set(ngrams(text))
+    return max(len(own.intersection(g)) / len(g) for notices in TEMPLATES.values() for g in map(ngrams, notices))
+
+
 def train(background: list[str], steps: int = 400, rate: float = 2.0, decay: float = 1e-4,
           seed: int = 3) -> tuple[dict[str, list[float]], list[float], float]:
     """Fit a softmax regression over n-grams; class 0 is unknown.
@@ -91,7 +137,7 @@ def train(background: list[str], steps: int = 400, rate: float = 2.0, decay: flo
         for notice in notices:
             words = notice.split()
             texts += [(notice, k)] * 4
-            texts += [(" ".join(w for w in words if random.random() > 0.1), k) for _ in range(8)]
+            texts += [(" ".join(w for w in words if random.random() > 0.1) or notice, k) for _ in range(8)]
     names = {g: i for i, g in enumerate(sorted({g for t, k in texts if k for g in ngrams(t)}))}
 
     def rows(of: list[str]) -> np.ndarray:
@@ -118,8 +164,7 @@ def train(background: list[str], steps: int = 400, rate: float = 2.0, decay: flo
 
 
 def _ngrams(paragraph: Column) -> Column:
-    words = F.transform(F.regexp_extract_all(F.lower(paragraph), F.lit(_WORD), 0),
-                        lambda w: F.when(w.rlike(r"^\d+$"), "#").otherwise(w))
+    words = F.regexp_extract_all(F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens")), F.lit(_WORD), 0)
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
                        lambda a, b: F.concat(a, F.lit(" "), b))
     return F.array_distinct(F.array_compact(F.concat(words, pairs)))
@@ -129,7 +174,8 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     background_rows: int = BACKGROUND_ROWS, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """One row per licence notice: id, paragraph (its number from 0), family, probability, similarity, notice.
 
-    Paragraphs are the lines of a text. A family is reported when the
+    Paragraphs are the lines of a text; lines that a sentence is wrapped over
+    are one. A family is reported when the
     classifier believes it and the paragraph covers at least ``min_similarity``
     of the n-grams of one of the family's templates. The classifier learns what
     is no notice from the first lines of about ``background_rows`` documents;
@@ -139,7 +185,7 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sample = bounded_sample(rows, "id", background_rows).select(F.substring_index("text", "\n", 1).alias("line"))
-    background = sorted(r.line for r in sample.where("length(line) < 5000").collect() if not re.search(CUES, r.line))
+    background = sorted(r.line for r in sample.where("length(line) < 5000").collect() if similarity(r.line) < min_similarity)
     weights, bias, believed = train(background)
     families = list(TEMPLATES)
     model = F.broadcast(spark.createDataFrame(list(weights.items()), "ngram string, weights array<double>"))
@@ -147,22 +193,25 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         [(k, n, len(ngrams(t)), g) for k, notices in TEMPLATES.items() for n, t in enumerate(notices)
          for g in ngrams(t)], "family string, template int, size int, ngram string"))
 
+    words = "|".join(cue_words(min_similarity, background)).replace("licens", "licen[cs]")
+    cues = f"(?i)(?<![a-z])(?:{words})(?![a-z])"
     notices = cut_lineage(
-        rows.where(F.col("text").rlike(CUES))
-        .select("id", F.monotonically_increasing_id().alias("row"), F.posexplode(F.split("text", "\n")))
-        .where(F.col("col").rlike(CUES)).select("id", "row", F.col("pos").alias("paragraph"), F.col("col").alias("notice")),
+        rows.where(F.col("text").rlike(cues))
+        .select("id", F.monotonically_increasing_id().alias("row"),
+                F.posexplode(F.split(F.regexp_replace("text", _WRAP, " "), "\n")))
+        .where(F.col("col").rlike(cues)).select("id", "row", F.col("pos").alias("paragraph"), F.col("col").alias("notice")),
         "notices")
     grams = notices.withColumn("ngrams", _ngrams(F.col("notice"))).select(
         "*", F.size("ngrams").alias("n"), F.explode("ngrams").alias("ngram")).drop("ngrams")
     key = ["id", "row", "paragraph", "notice"]
-    scores = [(F.lit(bias[k]) + F.sum(F.col("weights")[k]) / F.sqrt(F.first("n"))).alias(f"s{k}")
-              for k in range(len(bias))]
-    scored = grams.join(model, "ngram").groupBy(*key).agg(*scores)
-    most = F.greatest(*[f"s{k}" for k in range(len(bias))])
-    total = sum((F.exp(F.col(f"s{k}") - most) for k in range(1, len(bias))), F.exp(F.col("s0") - most))
-    best = F.greatest(*[F.struct((F.exp(F.col(f"s{k}") - most) / total).alias("probability"), F.lit(f).alias("family"))
-                        for k, f in enumerate(families, 1)])
-    predicted = scored.select(*key, best.alias("best")).select(*key, "best.*").where(F.col("probability") > believed)
+    scores = F.array(*[F.lit(bias[k]) + F.sum(F.col("weights")[k]) / F.sqrt(F.first("n")) for k in range(len(bias))])
+    own = F.slice("scores", 2, len(families))
+    predicted = (
+        grams.join(model, "ngram").groupBy(*key).agg(scores.alias("scores"))
+        .select(*key, "scores", F.array_max(own).alias("best"))
+        .select(*key, F.element_at(F.array(*map(F.lit, families)), F.array_position(own, F.col("best")).cast("int")).alias("family"),
+                (1 / F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.exp(s - F.col("best")))).alias("probability"))
+        .where(F.col("probability") > believed))
     covered = (grams.join(templates, "ngram").groupBy(*key, "family", "template")
                .agg((F.count(F.lit(1)) / F.first("size")).alias("similarity"))
                .groupBy(*key, "family").agg(F.max("similarity").alias("similarity")))
