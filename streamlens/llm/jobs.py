@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.llm.exact_dedup import exact_copies
+from streamlens.llm.importance import resample_to_target
 from streamlens.llm.language_model import score_texts
 from streamlens.llm.licenses import license_notices
 from streamlens.llm.mixing import mix_sources
 from streamlens.llm.pieces import PieceModel, decoded, encode_texts
 from streamlens.llm.quality import document_quality
+from streamlens.llm.repeats import remove_repeats
 from streamlens.llm.secret_scan import find_secrets, secret_report
 from streamlens.llm.shingle_join import near_duplicate_texts
 from streamlens.llm.site_style import extract_text
+from streamlens.llm.vector_codes import compress_vectors, with_group_error
 from streamlens.llm.vector_dedup import near_duplicate_vectors
 
 
@@ -68,6 +71,22 @@ def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(read(spark, data_dir, "documents"))
 
 
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen-byte codes of all embeddings, with their errors by vector and by label."""
+    return with_group_error(compress_vectors(read(spark, data_dir, "embeddings"), keep=("label",)))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are like the benchmark's."""
+    return resample_to_target(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that stand in earlier ones."""
+    return remove_repeats(read(spark, data_dir, "documents")).withColumn(
+        "kept_sha256", F.sha2("text", 256)).drop("text")
+
+
 def tokenizer_path() -> str:
     """The piece model of the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
