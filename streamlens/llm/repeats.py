@@ -23,6 +23,8 @@ WIDTH = 50
 ANCHOR_WORDS = 8
 # Anchors with more distinct strips than this are compared window by window instead.
 SHARD_STRIPS = 500
+# Tasks that share the documents of one very common window.
+SALTS = 16
 
 _BYTE = np.random.default_rng(50).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -222,9 +224,11 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                .mapInPandas(stream, f"id {id_type}, version long, begin int, end int"))
 
     # Anchors with very many strips: every window under its own hash, so equal ones combine before they meet.
-    windows = pieces.where("words is null")
-    least = windows.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    apart = windows.join(least, "anchor").where("id > first").select(
+    # What a window's documents have to know is one row, which goes to all tasks that hold some of them.
+    windows = pieces.where("words is null").withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int"))
+    least = windows.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where(
+        "first < last").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    apart = windows.join(least, ["anchor", "salt"]).where("id > first").select(
         "id", "version", F.col("start").alias("begin"), (F.col("start") + width).alias("end"))
     return copies.unionByName(matched).unionByName(apart)
 
