@@ -48,13 +48,15 @@ def with_window(df: DataFrame, size_ms: int = TREND_WINDOW_MS, ts: str = "ts") -
 
 def flag_late_events(events: DataFrame, size_ms: int = TREND_WINDOW_MS,
                      block_offsets: int = CLOCK_BLOCK_OFFSETS,
-                     materialize: bool = True) -> DataFrame:
+                     materialize: bool = True, clocks: DataFrame | None = None) -> DataFrame:
     """Drop copies and flag late events.
 
     ``events`` holds the counted events (non-empty cleaned query) with
     topic, partition_id, log_offset and ts, possibly with copies. Adds
     window_start, window_end, stream_time and late. With ``materialize`` the
     deduplicated events are checkpointed (eagerly) before the two passes.
+    When ``events`` continue an earlier part of the log, ``clocks`` holds where
+    each partition's clock stood at its end (topic, partition_id, clock_ms).
     """
     block_key = PARTITION + ["_block"]
     rows = (events.withColumn("_block", F.floor(F.col("log_offset") / F.lit(block_offsets)))
@@ -74,6 +76,9 @@ def flag_late_events(events: DataFrame, size_ms: int = TREND_WINDOW_MS,
     blocks = (rows.groupBy(*block_key).agg(F.max("_ts_ms").alias("_block_max"))
               .withColumn("_prior_max", F.max("_block_max").over(earlier))
               .drop("_block_max"))
+    if clocks is not None:
+        blocks = blocks.join(clocks.select(*PARTITION, "clock_ms"), PARTITION, "left").withColumn(
+            "_prior_max", F.greatest("_prior_max", "clock_ms")).drop("clock_ms")
     joined = rows.join(blocks, block_key, "left")
     stream_ms = F.greatest(F.col("_run_max"), F.col("_prior_max"))
     start = F.col("_ts_ms") - F.pmod(F.col("_ts_ms"), F.lit(size_ms))

@@ -64,6 +64,8 @@ class StreamRun:
     output: str
     checkpoint: str
     read: Callable[[SparkSession], DataFrame] | None = None
+    # Where the job puts the records it rejects.
+    quarantine: StreamRun | None = None
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -187,40 +189,6 @@ ENRICHED_SCHEMA = T.StructType([
     T.StructField("msg_value", T.StringType()),
 ])
 
-EVENT_COLUMNS = ["topic", "partition_id", "log_offset", "msg_key", "ts", "user_id",
-                 "payload_ts", "query"]
-
-
-def start_enrich_events(events: DataFrame, catalog: DataFrame, output: str, checkpoint: str,
-                        available_now: bool = True, processing_time: str | None = None,
-                        name: str | None = None) -> StreamRun:
-    """Enrich a stream of cleaned events and publish them, idempotent per micro-batch.
-
-    Matching aggregates over the catalog, so it runs per micro-batch in
-    ``foreachBatch``. Copies are dropped on arrival time first.
-    """
-    sink = BatchFolderSink(output)
-    # The catalog is static: index it once for every micro-batch.
-    index = catalog if isinstance(catalog, CatalogIndex) else CatalogIndex(catalog)
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        # Matching runs actions of its own (size checks); keep the batch so the
-        # source and the deduplication state are read once per batch.
-        batch = batch.persist()
-        try:
-            sink.write(enrich_batch(batch, index), batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = (drop_redelivered(events).writeStream.foreachBatch(per_batch)
-              .option("checkpointLocation", checkpoint))
-    if name:
-        writer = writer.queryName(name)
-    query = _start_without_empty_batches(events.sparkSession,
-                                         _trigger(writer, available_now, processing_time))
-    return StreamRun(query, output, checkpoint, lambda spark: sink.read(spark, ENRICHED_SCHEMA).distinct())
-
-
 def start_quarantine(rejects: DataFrame, output: str, checkpoint: str,
                      available_now: bool = True, processing_time: str | None = None) -> StreamRun:
     """Append rejected search records (with their reason) to a quarantine folder."""
@@ -343,86 +311,6 @@ def read_trend_table(spark: SparkSession, table: str) -> DataFrame:
         F.max("count").alias("count"))
 
 
-CHANGELOG_STATE_OUTPUT = "keyword string, window_start_ms long, count long"
-CHANGELOG_STATE = "keywords array<string>, counts array<long>"
-
-
-def _emit_increments(min_count: int, window_ms: int):
-    """State function: keyword counts of one window shard; emit each new count >= min_count.
-
-    Rows arrive as a stream of Arrow chunks and are folded in with
-    ``value_counts``, so no group is held whole. The state times out (and is
-    removed) once the watermark passes the window's end; rows of a window
-    whose state is already gone are late and ignored, so no count is ever
-    published twice.
-    """
-    import pandas as pd
-
-    def emit(key, batches, state):
-        start_ms = int(key[0])
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if not state.exists and start_ms + window_ms <= state.getCurrentWatermarkMs():
-            return
-        counts = {}
-        if state.exists:
-            keywords, values = state.get
-            counts = dict(zip(list(keywords), (int(v) for v in values)))
-        added = None
-        for batch in batches:
-            chunk = batch["keyword"].value_counts()
-            added = chunk if added is None else added.add(chunk, fill_value=0)
-        out_keywords, out_counts = [], []
-        if added is not None:
-            for keyword, n in added.items():
-                seen = counts.get(keyword, 0)
-                now = seen + int(n)
-                counts[keyword] = now
-                for c in range(max(seen + 1, min_count), now + 1):
-                    out_keywords.append(keyword)
-                    out_counts.append(c)
-        state.update((list(counts), list(counts.values())))
-        state.setTimeoutTimestamp(start_ms + int(window_ms))
-        if out_keywords:
-            yield pd.DataFrame({"keyword": out_keywords,
-                                "window_start_ms": [start_ms] * len(out_keywords),
-                                "count": out_counts})
-
-    return emit
-
-
-def start_trending_changelog(events: DataFrame, output: str, checkpoint: str,
-                             window_ms: int = TREND_WINDOW_MS, min_count: int = TREND_MIN_COUNT,
-                             available_now: bool = True, processing_time: str | None = None,
-                             shards: int | None = None) -> StreamRun:
-    """Emit every count from ``min_count`` upwards in the micro-batch that reaches it.
-
-    State is kept per window and keyword-hash shard (the counts of the
-    shard's keywords), in the checkpoint, and removed by an event-time
-    timeout at the window's end. Sharding spreads a busy window over
-    ``shards`` groups (default: the session's shuffle partitions), since a
-    live stream has only one or two open windows at a time.
-    """
-    if shards is None:
-        shards = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (keyword_stream(events, window_ms, lag_ms=0)
-            .withColumn("window_start_ms",
-                        F.unix_millis(F.window("ts", f"{window_ms} milliseconds").start))
-            .withColumn("shard", F.pmod(F.xxhash64("keyword"), F.lit(shards))))
-    emitted = rows.select("keyword", "window_start_ms", "shard", "ts").groupBy(
-        "window_start_ms", "shard").applyInPandasWithState(
-        _emit_increments(min_count, window_ms), CHANGELOG_STATE_OUTPUT, CHANGELOG_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    emitted = emitted.select(
-        "keyword", F.timestamp_millis("window_start_ms").alias("window_start"),
-        F.timestamp_millis(F.col("window_start_ms") + window_ms).alias("window_end"), "count")
-    writer = (emitted.writeStream.format("parquet").option("path", output)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return StreamRun(_trigger(writer, available_now, processing_time).start(), output, checkpoint,
-                     lambda spark: spark.read.schema(TREND_SCHEMA).parquet(output).distinct())
-
-
 def read_window_counts_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Window counts held in a trending job's state store (keyword, window, count).
 
@@ -442,59 +330,7 @@ def read_window_counts_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     raise ValueError(f"no window counts in the state of {checkpoint}")
 
 
-def start_search_analytics(spark: SparkSession, records: DataFrame, catalog: DataFrame,
-                           folder: str, available_now: bool = True,
-                           processing_time: str | None = None) -> dict[str, StreamRun]:
-    """One cleaned search stream feeding the enrichment sink and the trending sink.
-
-    The cleaning is declared once; each sink is its own streaming query with
-    its own checkpoint, so either can restart without the other.
-    """
-    events, rejects = clean_search_stream(records)
-    return {
-        "search_enrich": start_enrich_events(events, catalog, f"{folder}/search-queries",
-                                             f"{folder}/checkpoints/enrich", available_now,
-                                             processing_time),
-        "trending_keywords": start_trending(events, f"{folder}/trend-table",
-                                            f"{folder}/search-query-analytics",
-                                            f"{folder}/checkpoints/trending",
-                                            available_now=available_now,
-                                            processing_time=processing_time),
-        "search_rejects": start_quarantine(rejects, f"{folder}/quarantine",
-                                           f"{folder}/checkpoints/quarantine", available_now,
-                                           processing_time),
-    }
-
-
-def start_application(spark: SparkSession, sources: dict[str, DataFrame], catalog: DataFrame,
-                      folder: str, available_now: bool = True,
-                      processing_time: str | None = None) -> dict[str, StreamRun]:
-    """Start every job of the application from one entry point.
-
-    ``sources`` maps ``search_records``, ``text_records`` and
-    ``order_records`` to streams of topic records.
-    """
-    from streamlens.functions.text import reverse_text, upper_text
-    from streamlens.settings import ORDERS_TOPIC, REVERSE_INPUT_TOPIC, UPPERCASE_INPUT_TOPIC
-
-    runs = start_search_analytics(spark, sources["search_records"], catalog, folder,
-                                  available_now, processing_time)
-    for name, table, topic, transform in [
-            ("uppercase_text", "text_records", UPPERCASE_INPUT_TOPIC, upper_text),
-            ("uppercase_orders", "order_records", ORDERS_TOPIC, upper_text),
-            ("reverse_text", "text_records", REVERSE_INPUT_TOPIC, reverse_text)]:
-        runs[name] = start_text_job(sources[table], transform, topic, f"{folder}/{name}",
-                                    f"{folder}/checkpoints/{name}", available_now,
-                                    processing_time)
-    return runs
-
-
-def summarize_runs(spark: SparkSession, runs: dict[str, StreamRun]) -> DataFrame:
-    """One row per job: name, output folder and the rows its sink holds."""
-    rows = [(name, run.output, run.read(spark).count()) for name, run in sorted(runs.items())]
-    return spark.createDataFrame(rows, "job string, output string, rows long")
-
-
+APPROX_OUTPUT = "keyword string, window_start_ms long, count long"
 APPROX_STATE = ("cells array<long>, counts array<long>, "
                 "candidates array<string>, estimates array<long>")
 
@@ -572,7 +408,7 @@ def start_trending_approx(events: DataFrame, output: str, checkpoint: str,
     shard_width = max(1, -(-width // shards))
     emitted = rows.select("keyword", "window_start_ms", "shard", "ts").groupBy(
         "window_start_ms", "shard").applyInPandasWithState(
-        _sketch_updates(min_count, window_ms, depth, shard_width), CHANGELOG_STATE_OUTPUT,
+        _sketch_updates(min_count, window_ms, depth, shard_width), APPROX_OUTPUT,
         APPROX_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     emitted = emitted.select(
         "keyword", F.timestamp_millis("window_start_ms").alias("window_start"),

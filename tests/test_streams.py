@@ -13,8 +13,11 @@ from tests.records import T0_MS, products, record, search, write
 
 
 def _files(folder, name, chunks):
+    """One capture file per chunk, a second apart: the file source reads them in order of time."""
     for i, rows in enumerate(chunks):
-        write(os.path.join(folder, name, f"part-{i:03d}.parquet"), rows)
+        path = os.path.join(folder, name, f"part-{i:03d}.parquet")
+        write(path, rows)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
 def _stream(spark, folder, name):
@@ -94,31 +97,6 @@ def test_trending_stream_restart_keeps_counts(spark, tmp_path):
     assert got[("shoes", model.to_datetime(T0_MS))] in (8, 9)
 
 
-def test_changelog_stream_over_many_batches(spark, tmp_path):
-    rows = _search_log()
-    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
-    _files(folder, "search_records", [[r] for r in rows])
-    events, _ = jobs.clean_search_stream(_stream(spark, folder, "search_records"))
-    run = jobs.start_trending_changelog(events, out + "/data", out + "/checkpoint")
-    run.query.awaitTermination()
-    got = sorted((r.keyword, r["count"]) for r in run.read(spark).collect())
-    # Eight on-time searches for shoes; the late one may still be admitted.
-    assert got in ([("shoes", c) for c in range(5, 9)], [("shoes", c) for c in range(5, 10)])
-
-
-def test_changelog_stream_never_reopens_a_closed_window(spark, tmp_path):
-    rows = [search(i, "shoes", T0_MS + 100 * i) for i in range(6)]
-    rows += [search(6, "socks", T0_MS + 60_000), search(7, "socks", T0_MS + 61_000)]
-    rows += [search(8 + i, "shoes", T0_MS + 200 + i) for i in range(6)]  # late: window closed
-    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
-    _files(folder, "search_records", [rows[:6], rows[6:8], [], rows[8:]])
-    events, _ = jobs.clean_search_stream(_stream(spark, folder, "search_records"))
-    run = jobs.start_trending_changelog(events, out + "/data", out + "/checkpoint")
-    run.query.awaitTermination()
-    got = sorted((r.keyword, r["count"]) for r in run.read(spark).collect())
-    assert got == [("shoes", 5), ("shoes", 6)]
-
-
 def test_record_processor_on_a_stream(spark, tmp_path):
     from streamlens.operators.text_jobs import ReversingProcessor, decode_records, run_processor
     # Made-up text records, one of them with invalid UTF-8 and one null.
