@@ -35,12 +35,13 @@ def _kind(payload: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(payload, path, "variant"))
 
 
-def parse_search_records(records: DataFrame) -> DataFrame:
+def parse_search_records(records: DataFrame, text_fields: tuple[str, ...] = ()) -> DataFrame:
     """Parse every record; keeps all input rows and adds ``reason`` (null when valid).
 
     Output columns: topic, partition_id, log_offset, msg_key (text),
     msg_value (raw bytes), ts, payload_ts, user_id, query, hint_present,
-    hint_product_id, hint_description, reason.
+    hint_product_id, hint_description, reason; then the ``text_fields`` of the
+    payload, each null unless the value is one JSON object that holds it as text.
 
     The typed columns come out of a one-row generator over the parsed
     payload. Filters on them (validity, empty queries) therefore stay above
@@ -96,6 +97,8 @@ def parse_search_records(records: DataFrame) -> DataFrame:
         _field(payload, "$.productData.productID", "string").alias("hint_product_id"),
         _field(payload, "$.productData.description", "string").alias("hint_description"),
         reason.alias("reason"),
+        *[F.when(F.coalesce(~reason.isin(*REJECT_REASONS[:5]), F.lit(True)) & (_kind(payload, f"$.{field}") == "STRING"),
+                 _field(payload, f"$.{field}", "string")).alias(field) for field in text_fields],
     )
     return step.select("topic", "partition_id", "log_offset", "msg_key", "msg_value", "ts",
                        F.inline(F.array(typed)))
