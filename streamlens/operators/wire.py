@@ -47,16 +47,6 @@ def _considered(records: DataFrame) -> DataFrame:
         _key_ok() & (F.col("msg_value").isNull() | (F.length("msg_value") == 8)), F.lit(False)))
 
 
-def latest_per_key_with_order(records: DataFrame) -> DataFrame:
-    """(msg_key, entry): each key's latest record as a struct ordered by record order.
-
-    ``entry`` is (record_ts, partition_id, log_offset, msg_value); the
-    largest entry is the latest record. Deletions (null values) are kept.
-    """
-    entry = F.struct("record_ts", "partition_id", "log_offset", "msg_value")
-    return _considered(records).groupBy("msg_key").agg(F.max(entry).alias("entry"))
-
-
 def latest_per_key(records: DataFrame) -> DataFrame:
     """The latest record of each raw key, by (record_ts, partition_id, log_offset).
 

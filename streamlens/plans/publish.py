@@ -19,7 +19,7 @@ from streamlens.settings import (CLEANED_SEARCH_TOPIC, ORDERS_INPUT_LABEL, ORDER
                                  ORDERS_OUTPUT_TOPIC, ORDERS_TOPIC, REVERSE_INPUT_TOPIC,
                                  REVERSE_OUTPUT_TOPIC, SEARCH_TOPIC, TREND_TOPIC,
                                  UPPERCASE_INPUT_TOPIC, UPPERCASE_OUTPUT_TOPIC)
-from streamlens.sources.sinks import TrendTable, as_record, write_lines, write_records
+from streamlens.sources.sinks import as_record, write_lines, write_records
 from streamlens.sources.topics import decode_utf8, distinct_records
 
 
@@ -76,8 +76,8 @@ def publish_trending_changelog(spark: SparkSession, data_dir: str, out_dir: str)
 
 
 def publish_trend_table(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Apply the trend topic to the keyed trend table; undecodable records are quarantined."""
-    TrendTable(f"{out_dir}/trend-table").apply(trend_topic.trend_records(spark, data_dir))
+    """The latest count of each keyword and window of the trend topic; undecodable records are quarantined."""
+    trend_topic.trend_latest(spark, data_dir).write.parquet(f"{out_dir}/trend-table")
     trend_topic.trend_load_rejects(spark, data_dir).write.parquet(f"{out_dir}/quarantine/{TREND_TOPIC}")
 
 

@@ -1,10 +1,8 @@
-"""Sinks: keyed records to a folder or a Kafka topic, tap lines, and a keyed trend table."""
+"""Sinks: keyed records and tap lines written to folders."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,58 +21,3 @@ def write_records(records: DataFrame, path: str, mode: str = "errorifexists") ->
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     """Write tap lines as a text folder, one line per row."""
     lines.select(column).write.text(path)
-
-
-class TrendTable:
-    """A table of the latest count per keyword and window, fed by trend changelog records.
-
-    Each application of records writes a new version folder holding the
-    whole table; readers take the highest committed version. A record's
-    order is (record_ts, partition_id, log_offset); the latest record of a
-    key wins and a null value deletes the key. Applying the same records
-    again gives the same table. Versions are never deleted.
-    """
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    def _versions(self, spark: SparkSession) -> list[tuple[int, str]]:
-        """Committed versions and their folders; a write that crashed leaves none."""
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/version=*/write=*/_SUCCESS")
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        found = fs.globStatus(path) or []
-        folders = [s.getPath().getParent() for s in found]
-        return sorted((int(f.getParent().getName().split("=", 1)[1]), f.toString()) for f in folders)
-
-    def state(self, spark: SparkSession) -> DataFrame | None:
-        versions = self._versions(spark)
-        if not versions:
-            return None
-        return spark.read.parquet(versions[-1][1])
-
-    def apply(self, records: DataFrame) -> int:
-        """Apply trend records (msg_key, msg_value, record_ts, partition_id, log_offset)."""
-        spark = records.sparkSession
-        from streamlens.operators.wire import latest_per_key_with_order
-        incoming = latest_per_key_with_order(records)
-        current = self.state(spark)
-        if current is not None:
-            incoming = incoming.unionByName(current)
-        latest = incoming.groupBy("msg_key").agg(F.max("entry").alias("entry"))
-        table = latest.select("msg_key", "entry")
-        versions = self._versions(spark)
-        version = versions[-1][0] + 1 if versions else 1
-        table.write.parquet(f"{self.root}/version={version}/write={uuid.uuid4().hex}")
-        return version
-
-    def read(self, spark: SparkSession, window_ms: int) -> DataFrame:
-        """The table as rows of keyword, window_start, window_end, count."""
-        from streamlens.operators.wire import decode_trends
-        current = self.state(spark)
-        if current is None:
-            return spark.createDataFrame(
-                [], "keyword string, window_start timestamp, window_end timestamp, count bigint")
-        live = current.where(F.col("entry.msg_value").isNotNull()).select(
-            "msg_key", F.col("entry.msg_value").alias("msg_value"))
-        return decode_trends(live, window_ms).select("keyword", "window_start", "window_end", "count")

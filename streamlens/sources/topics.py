@@ -48,27 +48,28 @@ def _total_bytes(spark: SparkSession, files: list[str]) -> int:
     return total
 
 
-def spread_small_input(df: DataFrame, min_partitions: int | None = None,
-                       min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Spread a read of few, large files over at least ``min_partitions`` tasks.
+def few_large_files(df: DataFrame, min_partitions: int | None = None, min_bytes: int = SPREAD_MIN_BYTES) -> int:
+    """How many tasks to spread a read over, or 0 when it is spread well enough.
 
     A Parquet row group is never split, so a capture stored as one file is
-    scanned, parsed and cleaned by a single task. When the read covers fewer
-    files than the session's default parallelism but at least ``min_bytes``,
-    the rows are dealt round-robin to that many partitions before any per-row
-    work. Inputs of many files are left as they are (no extra shuffle), and
-    so are tiny ones, where one task is cheaper than a shuffle.
+    scanned, parsed and cleaned by a single task. Reads of fewer files than
+    ``min_partitions`` (default: the session's parallelism) but at least
+    ``min_bytes`` gain from being dealt to more tasks. Inputs of many files need
+    no extra shuffle, and for tiny ones a task is cheaper than a shuffle.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     # The scan's split count is known from planning; only a read with few
     # splits (hence few files) has its files listed and sized on the driver.
     if df.rdd.getNumPartitions() >= target:
-        return df
+        return 0
     files = df.inputFiles()
-    if len(files) < target and _total_bytes(spark, files) >= min_bytes:
-        return df.repartition(target)
-    return df
+    return target if len(files) < target and _total_bytes(df.sparkSession, files) >= min_bytes else 0
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Deal the rows of a read of few, large files round-robin to more tasks before any per-row work."""
+    tasks = few_large_files(df)
+    return df.repartition(tasks) if tasks else df
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -76,17 +77,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spread_small_input(spark.read.schema(RECORD_SCHEMA).parquet(path))
 
 
-def read_records_stream(spark: SparkSession, path: str,
-                        max_files_per_trigger: int | None = None,
-                        spread_partitions: int | None = None) -> DataFrame:
+def read_records_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                        spread_partitions: int = 0) -> DataFrame:
     """Read topic records as a stream from a folder (or glob) of capture files.
 
     A single capture file is streamed through a glob that matches it, since a
-    file source watches folders. Replayed capture files are few and large
-    (one row group each), so each micro-batch is dealt round-robin over
-    ``spread_partitions`` tasks (default: the session's parallelism; 0 keeps
-    the file split). A live Kafka source spreads by its topic partitions
-    instead (``minPartitions``).
+    file source watches folders. Reading adds no shuffle. To replay few large
+    files, ``spread_partitions`` deals each micro-batch to so many tasks
+    (``few_large_files`` tells how many help). A live Kafka source spreads by its
+    topic partitions instead (``minPartitions``).
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
@@ -94,8 +93,7 @@ def read_records_stream(spark: SparkSession, path: str,
     if path.endswith(".parquet"):
         path = path + "*"
     stream = reader.parquet(path)
-    target = spark.sparkContext.defaultParallelism if spread_partitions is None else spread_partitions
-    return stream.repartition(target) if target else stream
+    return stream.repartition(spread_partitions) if spread_partitions else stream
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str,

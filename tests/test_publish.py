@@ -4,6 +4,7 @@ import os
 
 from streamlens.plans import search as S
 from streamlens.plans import text as X
+from streamlens.plans import trend_topic
 from streamlens.plans.publish import JOBS
 
 
@@ -22,4 +23,5 @@ def test_publish_all_jobs(spark, data_root, tmp_path):
         S.search_rejects(spark, data).count()
     taps = spark.read.text(f"{out}/uppercase_orders/taps/orders-analytics")
     assert taps.where(taps.value.startswith("[analyticsStream]: ")).count() > 0
-    assert os.path.isdir(f"{out}/trend_table/trend-table/version=1")
+    assert sorted(map(tuple, spark.read.parquet(f"{out}/trend_table/trend-table").collect())) == sorted(
+        map(tuple, trend_topic.trend_latest(spark, data).collect()))

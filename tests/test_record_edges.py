@@ -8,7 +8,6 @@ from streamlens.functions.text import upper_text
 from streamlens.operators.ingest import parse_search_records
 from streamlens.operators.typos import correct_queries
 from streamlens.operators.wire import decodable, decode_trends, latest_per_key
-from streamlens.sources.sinks import TrendTable
 from streamlens.streaming import jobs
 from streamlens.streaming.sinks import BatchFolderSink
 
@@ -51,16 +50,6 @@ def test_short_words_are_corrected(spark):
     assert correct_queries(events, words).first().query == "cat"
 
 
-def test_trend_table_survives_a_crashed_write(spark, tmp_path):
-    records = spark.createDataFrame(
-        [(b"shoes" + (10_000).to_bytes(8, "big"), (5).to_bytes(8, "big"), "t", 0, 1, NOON)], RECORD)
-    (tmp_path / "version=1").mkdir()
-    table = TrendTable(str(tmp_path))
-    table.apply(records)
-    table.apply(records)
-    assert [r["count"] for r in table.read(spark, 10_000).collect()] == [5]
-
-
 def _replay(spark, folder, checkpoint, sink):
     stream = spark.readStream.schema("id long").parquet(folder)
     stream.writeStream.foreachBatch(sink.write).option("checkpointLocation", checkpoint).trigger(

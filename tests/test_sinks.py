@@ -1,10 +1,9 @@
-"""Sinks: the trend table upsert and record writing."""
+"""Record writing, and the latest counts of the trend topic."""
 
 import os
 
 from streamlens.plans import trend_topic as TT
-from streamlens.sources.sinks import TrendTable, as_record, write_records
-from streamlens.sources.topics import distinct_records, read_records
+from streamlens.sources.sinks import as_record, write_records
 from tests import model
 from tests.records import T0_MS, record, write
 
@@ -17,21 +16,16 @@ def _trend(offset, keyword, start_ms, count, ts_ms):
     return row
 
 
-def test_trend_table_upsert_is_idempotent_and_deletes(spark, tmp_path):
+def test_latest_counts_follow_the_changelog_with_deletions(spark, tmp_path):
     first = [_trend(0, "shoes", T0_MS, 5, T0_MS + 1), _trend(1, "shoes", T0_MS, 6, T0_MS + 2),
              _trend(2, "socks", T0_MS, 5, T0_MS + 3)]
     second = [_trend(3, "socks", T0_MS, None, T0_MS + 4), _trend(4, "shoes", T0_MS, 7, T0_MS + 5)]
-    write(str(tmp_path / "a" / "trend_records.parquet"), first)
-    write(str(tmp_path / "b" / "trend_records.parquet"), second)
-    table = TrendTable(str(tmp_path / "table"))
-    for folder in ("a", "b", "b", "a"):
-        table.apply(distinct_records(read_records(spark, str(tmp_path / folder / "trend_records.parquet"))))
-    got = {(r.keyword, model.epoch_ms(r.window_start)): r["count"] for r in table.read(spark, 10_000).collect()}
-    assert got == {("shoes", T0_MS): 7}
-    both = str(tmp_path / "both")
-    write(os.path.join(both, "trend_records.parquet"), first + second)
-    assert {(r.keyword, model.epoch_ms(r.window_start)): r["count"]
-            for r in TT.trend_latest(spark, both).collect()} == got
+    for rows, want in [(first, {"shoes": 6, "socks": 5}), (second + first + second, {"shoes": 7})]:
+        folder = str(tmp_path / str(len(rows)))
+        write(os.path.join(folder, "trend_records.parquet"), rows)
+        got = TT.trend_latest(spark, folder).collect()
+        assert {r.keyword: r["count"] for r in got} == want
+        assert {model.epoch_ms(r.window_start) for r in got} == {T0_MS}
 
 
 def test_write_records_round_trip(spark, tmp_path):

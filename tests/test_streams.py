@@ -21,8 +21,7 @@ def _files(folder, name, chunks):
 
 
 def _stream(spark, folder, name):
-    return read_records_stream(spark, os.path.join(folder, name), max_files_per_trigger=1,
-                               spread_partitions=0)
+    return read_records_stream(spark, os.path.join(folder, name), max_files_per_trigger=1)
 
 
 def test_text_stream_resumes_without_loss_or_duplicates(spark, tmp_path):
