@@ -12,6 +12,7 @@ from streamlens.session import cut_lineage
 
 LEAST_WORDS = 1_024     # words the model predicts by name in small corpora
 WORDS_PER_ROOT = 4      # and in larger ones, times the square root of the training tokens
+MOST_WORDS = 2 ** 20    # but no more, so that the model (300 MB then) fits into every task
 DIMENSIONS = 24
 BATCH = 256
 NOISE = 64
@@ -47,7 +48,15 @@ def _log_shares(predicted: np.ndarray, outputs: np.ndarray, wanted: np.ndarray)
     """Log of the share that each row's wanted output has among all outputs."""
     scores = predicted @ outputs.T
     scores -= scores.max(axis=1, keepdims=True)
-    return scores[np.arange(len(wanted)), wanted] - np.log(np.exp(scores).sum(axis=1))
+    found = scores[np.arange(len(wanted)), wanted]
+    return found - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+
+def _logistic(scores: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(scores)), in place."""
+    np.exp(scores, out=scores)
+    scores += 1
+    return np.reciprocal(scores, out=scores)
 
 
 class LogBilinear:
@@ -84,18 +93,19 @@ class LogBilinear:
         sizes adapt to each vector (AdaGrad).
         """
         random, table = np.random.default_rng(seed), self.table
-        drawing = [(first, np.cumsum(shares[:-1]), np.log(np.maximum(shares, 1e-9) * NOISE).astype(np.float32))
-                   for first, shares in self.noise]
-        for at in range(0, len(words), BATCH):
+        batches = -(-len(words) // BATCH)
+        drawing = [(first, np.searchsorted(np.cumsum(shares[:-1]), random.random((batches, NOISE)), side="right"),
+                    np.log(np.maximum(shares, 1e-9) * NOISE).astype(np.float32)) for first, shares in self.noise]
+        for batch, at in enumerate(range(0, len(words), BATCH)):
             context, word = before[at:at + BATCH], words[at:at + BATCH]
             one, two = context[:, 0], self.n + context[:, 1]
             predicted = table[one] + table[two]
             change, rows, slopes = np.zeros_like(predicted), [one, two], []
-            for (first, sums, log_noise), wanted in zip(drawing, (word, word // self.width)):
-                drawn = np.searchsorted(sums, random.random(NOISE), side="right")
+            for (first, draws, log_noise), wanted in zip(drawing, (word, word // self.width)):
+                drawn = draws[batch]
                 right, wrong = table[first + wanted], table[first + drawn]
-                up = 1 / (1 + np.exp(np.clip(np.einsum("ij,ij->i", predicted, right) - log_noise[wanted], -30, 30)))
-                down = 1 / (1 + np.exp(np.clip(log_noise[drawn] - predicted @ wrong.T, -30, 30)))
+                up = _logistic(np.einsum("ij,ij->i", predicted, right) - log_noise[wanted])
+                down = _logistic(log_noise[drawn] - predicted @ wrong.T)
                 change += up[:, None] * right - down @ wrong
                 rows += [first + wanted, first + drawn]
                 slopes += [up[:, None] * predicted, -down.T @ predicted]
@@ -106,7 +116,7 @@ class LogBilinear:
         """Move vectors along their slopes; those of one vector are summed."""
         order = np.argsort(rows, kind="stable")
         rows = rows[order]
-        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
         rows, slopes = rows[starts], np.add.reduceat(slopes[order], starts)
         self.past[rows] += np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
         self.table[rows] += rate * slopes / np.sqrt(self.past[rows] + 1e-3)[:, None]
@@ -158,7 +168,7 @@ class Words:
 
 def named_words(n_tokens: int) -> int:
     """How many words the model predicts by name after ``n_tokens`` training tokens."""
-    return max(LEAST_WORDS, int(WORDS_PER_ROOT * n_tokens ** 0.5))
+    return min(max(LEAST_WORDS, int(WORDS_PER_ROOT * n_tokens ** 0.5)), MOST_WORDS)
 
 
 def least_count(counts: DataFrame, words: int) -> int:
@@ -169,16 +179,20 @@ def least_count(counts: DataFrame, words: int) -> int:
 
 
 def learn(batches, words: Words, frequencies: np.ndarray):
-    """Train on every token of the column ``text``: the change of each vector moved and the number of tokens."""
+    """Train on every token of the column ``text``: the change of each vector moved and the number of tokens.
+
+    Changes are sent in half precision: their average over many tasks needs no more.
+    """
     model, seen = LogBilinear(frequencies), 0
-    for batch in batches:
-        for run in chunks(batch["text"]):
-            tokens, counts = text_tokens(run)
-            numbers = words.look_up(tokens)[0]
-            model.train(_contexts(numbers, counts), numbers, seen)
-            seen += len(tokens)
+    with np.errstate(over="ignore"):  # an exponential beyond all numbers gives the right limit, 0
+        for batch in batches:
+            for run in chunks(batch["text"]):
+                tokens, counts = text_tokens(run)
+                numbers = words.look_up(tokens)[0]
+                model.train(_contexts(numbers, counts), numbers, seen)
+                seen += len(tokens)
     moved = np.flatnonzero(model.past)
-    changes = model.table[moved] - LogBilinear(frequencies).table[moved]
+    changes = (model.table[moved] - LogBilinear(frequencies).table[moved]).astype(np.float16)
     for at in range(0, len(moved), SLICE):
         yield pd.DataFrame({"place": moved[at:at + SLICE], "change": [c.tobytes() for c in changes[at:at + SLICE]],
                             "seen": seen})
@@ -192,7 +206,7 @@ def average_changes(batches):
             continue
         places, seen = batch["place"].to_numpy(), batch["seen"].to_numpy()
         starts = np.flatnonzero(np.diff(places, prepend=places[0] - 1))
-        changes = np.frombuffer(b"".join(batch["change"]), np.float32).reshape(len(batch), -1)
+        changes = np.frombuffer(b"".join(batch["change"]), np.float16).reshape(len(batch), -1)
         totals, weights = np.add.reduceat(changes * seen[:, None].astype(float), starts), np.add.reduceat(seen, starts)
         places = places[starts]
         if place == places[0]:
@@ -226,7 +240,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     ``base_score`` is the log10 probability under add-one unigram counts of all
     training documents; ``score`` is that of the log-bilinear model, which
     shares out the probability of rare words by their counts. It knows more
-    words by name the more tokens train it. Six in seven documents train. Null texts are empty and score their end only; rows that
+    words by name the more tokens train it, up to ``MOST_WORDS``. Six in seven
+    documents train. Null texts are empty and score their end only; rows that
     repeat are scored alike; without training documents every token is unseen.
     An empty table gives no rows; other columns are ignored.
 
