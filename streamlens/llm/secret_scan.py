@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,56 +22,86 @@ MIN_ENTROPY = {"^[0-9A-Fa-f]+$": 3.1, "^[0-9A-Za-z]+$": 3.7, "": 3.8}
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(19|20)\d\d-[01]\d-[0-3]\d",
            r"^[A-Za-z]*([/_-][A-Za-z]+)*[/_-]?\d{0,4}$", r"(?i)example|sample|dummy|placeholder|x{6}|0{8}|1234567")
 
+BLOCK = 256  # matches that are placed in one fold
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
 
 
-def _located(text: Column, pattern: str, matches: Column, keep, rank: int, kind: str) -> Column:
-    """Spans of the matches that ``keep(match index)`` accepts; offsets count code points from 0.
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often a fold inside refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    The texts between the matches give the offsets, since Spark's pattern functions return none.
-    """
-    gaps = F.split(text, pattern, -1)
 
-    def step(state: Column, i: Column) -> Column:
-        start = state["at"] + F.length(F.get(state["gaps"], i))
-        end = start + F.length(F.get(state["matches"], i))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), state["gaps"].alias("gaps"), state["matches"].alias("matches"),
-                        F.when(keep(i), F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
+def _located(text: Column, pattern: str, matches: Column, keep: Column, rank: int, kind: str) -> Column:
+    """Spans of the matches whose flag in ``keep`` is set; offsets count code points from 0.
 
-    start = F.struct(F.lit(0).alias("at"), gaps.alias("gaps"), matches.alias("matches"),
-                     F.array().cast(f"array<{SPAN}>").alias("found"))
-    return F.when(F.size(matches) > 0, F.aggregate(
-        F.sequence(F.lit(0), F.size(matches) - 1), start, step, lambda state: state["found"])).otherwise(
-        F.array().cast(f"array<{SPAN}>"))
+    The texts between the matches give the offsets, since Spark's pattern functions return none.
+    """
+    def step(state: Column, match: Column) -> Column:
+        start = state["at"] + match["gap"]
+        end = start + match["size"]
+        span = F.struct(start.alias("start"), end.alias("end"))
+        return F.struct(end.alias("at"), F.when(match["keep"], F.concat(state["found"], F.array(span)))
+                        .otherwise(state["found"]).alias("found"))
+
+    def begins(parts: Column) -> Column:
+        return F.aggregate(parts, F.array(F.lit(0)), lambda ends, part: F.concat(
+            ends, F.array(F.element_at(ends, -1) + part["at"])))
+
+    def moved(part: Column, by: Column) -> Column:
+        return F.transform(part["found"], lambda span: F.struct(
+            (span["start"] + by).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
+            (span["end"] + by).alias("end")))
+
+    # A fold copies its state at every step. So blocks of matches are placed first, each from its own
+    # beginning, then the blocks; no state grows with all matches of a long text.
+    gaps = F.transform(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)), F.length)
+    steps = F.arrays_zip(gaps.alias("gap"), F.transform(matches, F.length).alias("size"), keep.alias("keep"))
+    blocks = _with(steps, lambda steps: F.transform(
+        F.sequence(F.lit(1), F.size(steps), F.lit(BLOCK)), lambda first: F.slice(steps, first, F.lit(BLOCK))))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("found"))
+    placed = F.transform(blocks, lambda block: F.aggregate(block, start, step))
+    spans = _with(placed, lambda parts: F.flatten(F.zip_with(
+        parts, F.slice(begins(parts), F.lit(1), F.size(parts)), moved)))
+    return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def window_entropy(text: Column, window: int = WINDOW) -> Column:
     """The largest Shannon entropy, in bits per character, of any window of the text.
 
-    The fold keeps the sum of c * log2(c) over the counts c of the window's
-    characters. Moving on changes two counts only: those of the character that
-    leaves and of the one that enters. Shorter texts are one window.
+    The fold keeps how often each character stands in the window, and the sum of
+    c * log2(c) over these counts c. Moving on by one changes two counts: of the
+    character that leaves and of the one that enters. So the work grows with the
+    length of the text only. Shorter texts are one window.
     """
     def weight(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
 
-    def step(state: Column, i: Column) -> Column:
-        old = F.substring(text, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
-        leaving = F.when(i > window, F.substring(text, i - window, F.lit(1)))
-        entering = F.substring(text, i, F.lit(1))
-        n_leaving = F.length(old) - F.length(F.replace(old, leaving, F.lit("")))
-        without = F.when(i > window, F.substring(old, F.lit(2), F.lit(window))).otherwise(old)
-        n_entering = F.length(without) - F.length(F.replace(without, entering, F.lit("")))
-        total = (state["sum"] - F.coalesce(weight(n_leaving) - weight(n_leaving - 1), F.lit(0.0))
-                 + weight(n_entering + 1) - weight(n_entering))
-        size = F.least(i, F.lit(window))
-        entropy = F.when(i >= F.least(F.length(text), F.lit(window)), F.log2(size) - total / size).otherwise(0.0)
-        return F.struct(total.alias("sum"), F.greatest(state["most"], entropy).alias("most"))
-
-    return F.when(F.length(text) > 0, F.aggregate(
-        F.sequence(F.lit(1), F.length(text)), F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("most")),
-        step, lambda state: state["most"])).otherwise(0.0)
+    def most(chars: Column, letters: Column) -> Column:
+        entering = F.transform(chars, lambda c: F.array_position(letters, c).cast("int"))
+        # Each step's entering character beside the one that leaves (0 while the first window fills up).
+        moves = _with(entering, lambda e: F.arrays_zip(
+            e.alias("come"), F.slice(F.concat(F.array_repeat(F.lit(0), window), e), F.lit(1), F.size(e)).alias("go")))
+
+        def step(state: Column, move: Column) -> Column:
+            come, go = move["come"], move["go"]
+            left = F.when(go > 0, F.get(state["counts"], go - 1)).otherwise(0)
+            found = F.get(state["counts"], come - 1) - F.when(come == go, 1).otherwise(0)
+            total = state["sum"] - weight(left) + weight(left - 1) - weight(found) + weight(found + 1)
+            size = F.least(state["n"] + 1, F.lit(window))
+            full = state["n"] + 1 >= F.least(F.size(chars), F.lit(window))
+            return F.struct(
+                (state["n"] + 1).alias("n"),
+                F.transform(state["counts"], lambda count, k: count + F.when(k == come - 1, 1).otherwise(0)
+                            - F.when(k == go - 1, 1).otherwise(0)).alias("counts"),
+                total.alias("sum"),
+                F.greatest(state["most"], F.when(full, F.log2(size) - total / size).otherwise(0.0)).alias("most"))
+
+        start = F.struct(F.lit(0).alias("n"), F.array_repeat(F.lit(0), F.size(letters)).alias("counts"),
+                         F.lit(0.0).alias("sum"), F.lit(0.0).alias("most"))
+        return F.aggregate(moves, start, step, lambda state: state["most"])
+
+    return F.when(F.length(text) > 0, _with(F.split(text, ""), lambda chars: _with(
+        F.array_distinct(chars), lambda letters: most(chars, letters)))).otherwise(0.0)
 
 
 def looks_random(text: Column, window: int = WINDOW, allowed=ALLOWED) -> Column:
@@ -97,19 +129,20 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     long_hex = "[0-9a-f]{16,}"  # finds what the hex pattern finds after its length check
     matched = rows.select(
         "id", "text", F.regexp_extract_all(text, F.lit(PATTERNS["assign"][0]), 0).alias("assign"),
+        F.regexp_extract_all(text, F.lit(PATTERNS["assign"][0]), 2).alias("values"),
         F.regexp_extract_all(text, F.lit(PATTERNS["access"][0]), 0).alias("access"),
         F.regexp_extract_all(text, F.lit(long_hex), 0).alias("hex"),
         F.regexp_extract_all(text, F.lit(CANDIDATE), 0).alias("candidates"))
-    values = F.regexp_extract_all(text, F.lit(PATTERNS["assign"][0]), 2)
+    matched = matched.withColumn("random", F.transform("candidates", lambda c: looks_random(c, allowed=allowed)))
+    def long_enough(strings: str, kind: str) -> Column:
+        return F.transform(strings, lambda s: F.length(s) >= PATTERNS[kind][2])
+
     fixed = F.concat(
-        _located(text, PATTERNS["assign"][0], F.col("assign"),
-                 lambda i: F.length(F.get(values, i)) >= PATTERNS["assign"][2], 0, "assign"),
-        _located(text, PATTERNS["access"][0], F.col("access"),
-                 lambda i: F.length(F.get("access", i)) >= PATTERNS["access"][2], 1, "access"),
-        _located(text, long_hex, F.col("hex"), lambda i: F.lit(True), 2, "hex"))
-    random = F.when(F.exists("candidates", lambda c: looks_random(c, allowed=allowed)), _located(
-        text, CANDIDATE, F.col("candidates"), lambda i: looks_random(F.get("candidates", i), allowed=allowed),
-        3, "entropy")).otherwise(F.array().cast(f"array<{SPAN}>"))
+        _located(text, PATTERNS["assign"][0], F.col("assign"), long_enough("values", "assign"), 0, "assign"),
+        _located(text, PATTERNS["access"][0], F.col("access"), long_enough("access", "access"), 1, "access"),
+        _located(text, long_hex, F.col("hex"), long_enough("hex", "hex"), 2, "hex"))
+    random = F.when(F.exists("random", lambda r: r), _located(
+        text, CANDIDATE, F.col("candidates"), F.col("random"), 3, "entropy")).otherwise(F.array().cast(f"array<{SPAN}>"))
     found = matched.select("id", fixed.alias("fixed"), random.alias("random"))
     other = F.filter("random", lambda r: ~F.exists("fixed", lambda f: (f["start"] < r["end"]) & (r["start"] < f["end"])))
     return found.select(F.col("id").alias(id_col), F.array_sort(F.concat("fixed", other)).alias("secrets"))
