@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from hashlib import blake2b
 from html import unescape
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)""", re.S)
-ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements whose content is text up to their own end tag.
@@ -18,32 +19,56 @@ SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
                "th": {"td", "th"}, "option": {"option"}}
 ENDS_P = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2", "h3", "h4",
           "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
-SPACED = {"br", "td", "th", "wbr", "img"}  # parts of one block that white space separates
+SPACED = {"br", "td", "th", "img"}  # parts of one block that white space separates
 
 MAIN = {"article", "main"}
 # Elements and names in class, id or role that mark page furniture.
 FURNITURE_TAGS = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "object"} | RAW
 # After these words, a name tells what the element has beside it or lacks, not what it is.
 BESIDE = re.compile(r"(?:^|[-_])(?:has|with|without|no)[-_].*")
-FURNITURE_NAMES = {
-    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "menu", "modal",
-    "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "search", "share",
-    "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+# Words that say how an element is built; what it holds stands before them (``share-buttons``, ``ad-slot-2``).
+HOLDERS = {"area", "bar", "block", "box", "buttons", "column", "container", "content", "form", "group", "inner", "item",
+           "items", "links", "list", "outer", "panel", "row", "section", "slot", "thread", "top", "wrap", "wrapper"}
+ADVERT_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "promo", "sponsor", "sponsored"}
+COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "respond"}
+FURNITURE_NAMES = ADVERT_NAMES | COMMENT_NAMES | {
+    "banner", "breadcrumb", "breadcrumbs", "complementary", "consent", "contentinfo", "cookie", "cookies", "footer",
+    "gdpr", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup",
+    "related", "search", "share", "sharing", "sidebar", "social", "subscribe", "toolbar", "widget",
 }
 
 
+def names_of(attributes: str) -> list[str]:
+    """The lower-case names in an element's class, id and role."""
+    return [w for m in ATTRIBUTE.finditer(attributes) for w in (m[2] or m[3] or m[4] or "").lower().split()]
+
+
+def subjects(names: list[str]) -> set[str]:
+    """What each name is about: its last word that is no number and tells more than how the element is built."""
+    found = set()
+    for name in names:
+        words = [w for w in re.split(r"[-_]+", BESIDE.sub("", name)) if w and not w.isdigit()]
+        while len(words) > 1 and words[-1] in HOLDERS:
+            words.pop()
+        found.update(words[-1:])
+    return found
+
+
 class Element:
     """An open element: its tag, its path of tags and names, and whether it is page furniture or holds an article."""
 
-    __slots__ = ("holds_article", "main", "named_furniture", "path", "tag")
+    __slots__ = ("comments", "holds_article", "main", "named_furniture", "path", "tag")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
-        names = [w for m in ATTRIBUTE.finditer(attributes) for w in (m[2] or m[3] or m[4] or "").lower().split()]
-        parts = {part for name in names for part in re.split(r"[-_]+", BESIDE.sub("", name))}
+        names = names_of(attributes)
+        about = subjects(names)
         self.tag = tag
-        self.path = (parent.path + ">" if parent else "") + ".".join([tag, *sorted(set(names))])
-        self.named_furniture = tag not in ("html", "body") and bool(parts & FURNITURE_NAMES)
+        # A digest, so that deep nesting doesn't make long paths.
+        own = (parent.path + ">" if parent else "") + ".".join([tag, *sorted(set(names))])
+        self.path = blake2b(own.encode("utf-8", "surrogatepass"), digest_size=12).hexdigest()
+        self.named_furniture = tag not in ("html", "body") and bool(about & FURNITURE_NAMES)
+        # Readers' comments may be articles themselves; they are never the page's own.
+        self.comments = tag not in ("html", "body") and bool(about & COMMENT_NAMES)
         self.main = tag in MAIN or "main" in names
         self.holds_article = False  # until an article or main element opens in it, or is it
 
@@ -60,6 +85,7 @@ def page_blocks(html: str | None) -> list[tuple[list[Element], str]]:
     stray end tags and a page that breaks off.
     """
     blocks: list[tuple[list[Element], str]] = []
+    advert, depth = "", 0  # an advert inside a line of text, and how many elements of its kind are open in it
     stack: list[Element] = []
     pieces: list[str] = []
     html, at = html or "", 0
@@ -80,11 +106,18 @@ def page_blocks(html: str | None) -> list[tuple[list[Element], str]]:
                 return
 
     while match := TAG.search(html, at):
-        if match.start() > at:
+        if match.start() > at and not advert:
             pieces.append(unescape(html[at:match.start()]))
         at, tag = match.end(), (match[2] or "").lower()
+        if tag and tag == advert:
+            depth += -1 if match[1] else 1
+            advert = advert if depth else ""
+        elif tag in INLINE and not match[1] and not advert and subjects(names_of(match[3])) & ADVERT_NAMES:
+            advert, depth = tag, 1
         if not tag or tag in INLINE:
             continue
+        if tag not in VOID and tag not in RAW:
+            advert = ""  # an advert that was never closed ends with its line
         if tag in SPACED:
             pieces.append(" ")
         if match[1]:
@@ -104,8 +137,12 @@ def page_blocks(html: str | None) -> list[tuple[list[Element], str]]:
                 flush()
             stack.append(Element(tag, match[3], stack[-1] if stack else None))
             if tag in MAIN:
-                for element in stack:
-                    element.holds_article = True
-    pieces.append(unescape(html[at:]))
+                if any(element.comments for element in stack):
+                    stack[-1].main = False
+                else:
+                    for element in stack:
+                        element.holds_article = True
+    if not advert:
+        pieces.append(unescape(html[at:]))
     flush()
     return blocks
