@@ -47,7 +47,9 @@ def token_counts(texts: DataFrame) -> DataFrame:
 def _log_shares(predicted: np.ndarray, outputs: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Log of the share that each row's wanted output has among all outputs."""
     scores = predicted @ outputs.T
-    scores -= scores.max(axis=1, keepdims=True)
+    # No score is larger than the longest vectors allow; only then could an exponential leave the range.
+    if np.einsum("ij,ij->i", predicted, predicted).max() * np.einsum("ij,ij->i", outputs, outputs).max() > 60 ** 2:
+        scores -= scores.max(axis=1, keepdims=True)
     found = scores[np.arange(len(wanted)), wanted]
     return found - np.log(np.exp(scores, out=scores).sum(axis=1))
 
