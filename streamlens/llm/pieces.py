@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -14,15 +16,12 @@ from sentencepiece import sentencepiece_model_pb2
 
 from streamlens.session import cut_lineage
 
-# Pieces hold spaces only at their start and no line breaks, so no piece crosses these units.
-# Words beyond 1,000 characters are cut, which bounds the work for one unit; a merge across a cut is lost.
-UNIT = r"\x20{0,1000}[^\x20\n]{1,1000}|\x20{1,1000}|\n"
-# Where no piece joins Latin letters to other characters, words also end between the two: far fewer distinct units.
-LATIN = r"A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F\u1E00-\u1EFF"
-LETTER_UNIT = rf"\x20{{0,1000}}[{LATIN}]{{1,1000}}|\x20{{0,1000}}[^\x20\n{LATIN}]{{1,1000}}|\x20{{1,1000}}|\n"
-KNOWN_UNITS = 2 ** 18  # at most so many units, the most frequent ones, are sent to all tasks
-TALLIED_UNITS = 300_000  # distinct units that a task counts before it passes its counts on
+WORD = re.compile(r"\x20(\x20*[^\x20]*)")  # a word and the spaces before it, but for the first one
+TALLIED_WORDS = 200_000  # distinct words that a task gathers before it passes their units on
+REMEMBERED_WORDS = 2 ** 17  # words of up to 100 characters whose ids a task keeps at hand
 UNITS_PER_TASK = 50_000
+LONG_UNIT = 1_000  # characters; the fold copies its state at every step, so longer units are merged in place
+BITMAP = 2 ** 15  # bits that Spark's bitmap functions keep in one value
 
 
 @dataclass
@@ -56,33 +55,118 @@ class PieceModel:
         return cls(pieces, byte_ids if any(byte_ids) else [unknown] * 256,
                    proto.trainer_spec.model_type == proto.trainer_spec.BPE, unknown, raw)
 
-    @property
-    def unit(self) -> str:
-        """The pattern of the units that no piece crosses."""
-        crossing = re.compile(rf"[{LATIN}][^{LATIN}]|[^\x20{LATIN}][{LATIN}]")
-        return UNIT if any(crossing.search(p) for p, _, _ in self.pieces) else LETTER_UNIT
+    @cached_property
+    def numbers(self) -> dict[str, int]:
+        return {p: i for p, i, _ in self.pieces}
+
+    @cached_property
+    def costs(self) -> dict[str, float]:
+        return {p: -s for p, _, s in self.pieces}
+
+    @cached_property
+    def joined(self) -> set[str]:
+        """Every two characters that stand side by side in a piece."""
+        return {p[i:i + 2] for p, _, _ in self.pieces for i in range(len(p) - 1)}
+
+    @cached_property
+    def longest(self) -> int:
+        return max(len(p) for p, _, _ in self.pieces)
+
+    def units(self, word: str) -> list[str]:
+        """The word cut wherever no piece holds both neighbours, so that no piece crosses a cut."""
+        joined = self.joined
+        cuts = [0, *[i for i in range(1, len(word)) if word[i - 1:i + 1] not in joined], len(word)]
+        return [word[i:j] for i, j in zip(cuts, cuts[1:])]
+
+    def merge(self, unit: str) -> list[int]:
+        """The ids of a long unit of a BPE model: the rule of ``merged``, with marks that change in place."""
+        start, size, order = array("q"), array("q"), array("d")
+        costs = self.costs
+        for i in range(len(unit)):
+            for n in range(2, min(self.longest, len(unit) - i) + 1):
+                if (cost := costs.get(unit[i:i + n])) is not None:
+                    start.append(i), size.append(n), order.append(cost)
+        marks = bytearray(b"\1") * (len(unit) + 1)
+        first = np.asarray(start)
+        for k in np.lexsort((-first, first + np.asarray(size), np.asarray(order))):
+            i, j = start[k], start[k] + size[k]
+            if marks[i] and marks[j] and marks.count(1, i + 1, j) == 1:
+                marks[i + 1:j] = bytes(j - i - 1)
+        ends = np.flatnonzero(np.frombuffer(marks, np.uint8)).tolist()
+        return [self.numbers[unit[i:j]] for i, j in zip(ends, ends[1:])]
+
+
+def words(text: str) -> list[str]:
+    """The words of a marked text, each without the first of the spaces before it."""
+    return WORD.findall(text) if "  " in text else text.split(" ")[1:]
+
+
+class WordCodes(dict):
+    """The ids of words as bytes, found from the pieces that may follow each other.
+
+    ``follows`` has a bitmap of followers for every piece, and one for the start
+    of a unit under the number after the last piece's.
+    """
+
+    def __init__(self, model: PieceModel, follows: dict[tuple[int, int], bytes]):
+        super().__init__()
+        self.model, self.follows = model, follows
+
+    def __missing__(self, word: str) -> bytes:
+        code = np.array([i for u in self.model.units(" " + word) for i in self.path(u)], np.int32).tobytes()
+        if len(word) <= 100:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = code
+        return code
+
+    def path(self, unit: str) -> list[int]:
+        """The only way through a unit on which every piece may follow the one before it."""
+        numbers, follows, longest = self.model.numbers, self.follows, self.model.longest
+        if len(unit) == 1 and unit not in numbers:
+            return [self.model.byte_ids[b] for b in unit.encode()]
+        if len(unit) > LONG_UNIT:
+            return self.model.merge(unit)
+        ids, ends, dead = [len(self.model.raw)], [0], set()
+        size = min(longest, len(unit))
+        while ends[-1] < len(unit):
+            at, last = ends[-1], ids[-1]
+            while size:
+                i = numbers.get(unit[at:at + size])
+                if i is not None and (at + size, i) not in dead:
+                    bits = follows.get((last, i // BITMAP))
+                    if bits is not None and bits[i % BITMAP >> 3] >> (i & 7) & 1:
+                        break
+                size -= 1
+            if size:
+                ids.append(i), ends.append(at + size)
+                size = min(longest, len(unit) - ends[-1])
+            else:  # no piece fits here: go back and try a shorter one before it
+                dead.add((ends.pop(), ids.pop()))
+                size = at - ends[-1] - 1
+        return ids[1:]
 
 
 def lattice(units: DataFrame, model: PieceModel) -> DataFrame:
-    """One row per distinct ``unit``: ``edges``, the pieces found in it as (order, start, end, id).
+    """One row per distinct ``unit``: ``edges``, the pieces found in it as (order, end, back, start, id).
 
     Every substring no longer than the longest piece is looked up in the piece
-    table; ``order`` is the negative score. Characters without a piece get an
+    table; ``order`` is the negative score, ``back`` the negative start. Characters without a piece get an
     edge with a null id. Partitioned by unit, the edges are regrouped without
     another shuffle.
     """
-    longest = max(len(p) for p, _, _ in model.pieces)
     table = F.broadcast(units.sparkSession.createDataFrame(
         [(p, i, -s) for p, i, s in model.pieces], "piece string, id int, order double"))
     return (
         units.select("unit", F.explode(F.sequence(F.lit(0), F.length("unit") - 1)).alias("start"))
         .select("unit", "start", F.explode(F.sequence(F.lit(1), F.least(
-            F.lit(longest), F.length("unit") - F.col("start")))).alias("size"))
+            F.lit(model.longest), F.length("unit") - F.col("start")))).alias("size"))
         .select("unit", "start", (F.col("start") + F.col("size")).alias("end"),
                 F.substring("unit", F.col("start") + 1, F.col("size")).alias("piece"))
         .join(table, "piece", "left").where("id is not null or end = start + 1")
         .groupBy("unit").agg(F.sort_array(F.collect_list(F.struct(
-            F.coalesce("order", F.lit(1e9)).alias("order"), "start", "end", "id"))).alias("edges"))
+            F.coalesce("order", F.lit(1e9)).alias("order"), "end", (-F.col("start")).alias("back"), "start", "id")))
+            .alias("edges"))
     )
 
 
@@ -97,9 +181,11 @@ def spelled(unit: Column, edge: Column, model: PieceModel) -> Column:
 def merged(unit: Column, edges: Column) -> Column:
     """The edges of a unit's encoding by merge order, the rule of BPE models, as a fold over the lattice.
 
-    The state marks where pieces begin with 1. Edges come best score and
-    leftmost first; one that spans exactly two pieces merges them. A piece is
-    learned after its parts, so one pass finds every merge.
+    The state marks where pieces begin with 1. Edges come best score first, and
+    leftmost end first among equal scores; one that spans exactly two pieces
+    merges them. A piece has no better score than its parts, so one pass finds
+    every merge. Runs of spaces have one score for all lengths: there the order
+    of ends, shorter pieces first, finishes each run from the left.
     """
     def spans(marks: Column, edge: Column, pattern: str) -> Column:
         return F.substring(marks, edge["start"] + 1, edge["end"] - edge["start"] + 1).rlike(pattern)
@@ -118,7 +204,7 @@ def most_likely(unit: Column, edges: Column) -> Column:
     The state holds the cheapest way to every position so far: its cost and
     its last edge. A second fold walks back from the end.
     """
-    edge = "struct<order:double,start:int,end:int,id:int>"
+    edge = "struct<order:double,end:int,back:int,start:int,id:int>"
     way = f"struct<cost:double,edge:{edge}>"
     ways = F.aggregate(
         F.sequence(F.lit(1), F.length(unit)),
@@ -147,69 +233,80 @@ def marked(text: Column) -> Column:
     return F.when(text == "", text).otherwise(F.concat(F.lit(" "), text))
 
 
-def most_frequent(counts: DataFrame, most: int) -> tuple[int, int]:
-    """The number of units, and the least count, a power of two, that at most ``most`` units reach."""
-    by_digits = counts.groupBy(F.length(F.bin("count")).alias("digits")).agg(F.count(F.lit(1)).alias("n"))
-    sizes = {r.digits: r.n for r in by_digits.collect()}  # a row for each power of two
-    digits = 64
-    while digits > 1 and sum(n for d, n in sizes.items() if d >= digits - 1) <= most:
-        digits -= 1
-    return sum(sizes.values()), 2 ** (digits - 1)
+def followers(codes: DataFrame, model: PieceModel) -> dict[tuple[int, int], bytes]:
+    """Which pieces stand after each piece, or at the start of a unit, in the given ``ids``.
+
+    The size is bounded by the model, whatever the corpus: one bit for every
+    two pieces, 128 MB for 32,000 of them.
+    """
+    chain = F.concat(F.array(F.lit(len(model.raw))), "ids")
+    pairs = codes.select(F.explode(F.arrays_zip(
+        F.slice(chain, 1, F.size("ids")).alias("left"), F.col("ids").alias("right"))).alias("p")).select("p.*").distinct()
+    bitmaps = pairs.groupBy("left", F.floor(F.col("right") / BITMAP).cast("int").alias("part")).agg(
+        F.bitmap_construct_agg((F.col("right") % BITMAP).cast("long")).alias("bits"))
+    return {(r.left, r.part): bytes(r.bits) for r in bitmaps.collect()}
 
 
 def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id and ``ids``, the piece ids of its text.
 
-    Every distinct unit (a word with the spaces before it) is encoded once.
-    Frequent units are known to all tasks; each document gets its other ones by
-    a join. Null and empty texts have no ids, repeated rows are encoded alike,
-    an empty table gives no rows, and other columns are ignored.
+    Every distinct unit, a part of a word that no piece crosses, is encoded once
+    by the lattice. Texts are never shuffled. With a BPE model tasks get the
+    pairs of pieces that stand side by side in the units' encodings: merges
+    inside two neighbouring pieces don't depend on what is around them, so a
+    way through a unit on which all neighbours are such pairs is its encoding.
+    With a unigram model, whose best path has no such rule, each document gets
+    its units' ids by a join.
+
+    Null and empty texts have no ids, repeated rows are encoded alike, an empty
+    table gives no rows, and other columns are ignored.
     """
     spark = docs.sparkSession
-    pattern = model.unit
-    rows = docs.select(F.col(id_col).alias("id"), marked(F.col(text_col)).alias("text")).withColumn(
-        "key", F.xxhash64("id", "text"))
-    unit = re.compile(pattern)
+    rows = docs.select(F.col(id_col).alias("id"), marked(F.col(text_col)).alias("text"))
+
+    def gather(batches):
+        seen: set[str] = set()
+
+        def found():
+            return pd.DataFrame({"unit": list({
+                u for w in seen for u in model.units(" " + w) if not model.merges or len(u) <= LONG_UNIT})}, dtype=object)
 
-    def tally(batches):
-        seen: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"]:
-                seen.update(unit.findall(text))
-                if len(seen) > TALLIED_UNITS:
-                    yield pd.DataFrame(seen.items(), columns=["unit", "n"])
+                seen.update(words(text))
+                if len(seen) > TALLIED_WORDS:
+                    yield found()
                     seen.clear()
-        yield pd.DataFrame(seen.items(), columns=["unit", "n"])
-
-    counts = cut_lineage(rows.select("text").mapInPandas(tally, "unit string, n long")
-                         .groupBy("unit").agg(F.sum("n").alias("count")), "units")
-    distinct, least = most_frequent(counts, KNOWN_UNITS)
-    spread = max(spark.sparkContext.defaultParallelism, distinct // UNITS_PER_TASK)
-    codes = cut_lineage(unit_codes(counts.repartition(spread, "unit"), model), "unit-codes")
-    head = codes.join(counts.where(F.col("count") >= least), "unit").select("unit", "ids").toArrow()
-    ids = head["ids"].combine_chunks()
-    flat, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
-    known = spark.sparkContext.broadcast({
-        u: flat[i:j].tobytes() for u, i, j in zip(head["unit"].to_pylist(), ends, ends[1:])})
+        yield found()
 
-    @F.pandas_udf("array<string>")
-    def others(texts: pd.Series) -> pd.Series:
-        table = known.value
-        return pd.Series([[u for u in {*unit.findall(t)} if u not in table] for t in texts], dtype=object)
-
-    tail = (rows.select("key", F.explode(others("text")).alias("unit")).join(codes, "unit")
-            .groupBy("key").agg(F.collect_set(F.struct("unit", "ids")).alias("found"))
-            .select("key", F.col("found.unit").alias("units"), F.col("found.ids").alias("codes")))
+    units = cut_lineage(rows.select("text").mapInPandas(gather, "unit string").distinct(), "units")
+    spread = max(spark.sparkContext.defaultParallelism, units.count() // UNITS_PER_TASK)
+    codes = unit_codes(units.repartition(spread, "unit"), model)
+    if not model.merges:
+        return joined_codes(rows, codes, model).withColumnRenamed("id", id_col)
+    known = spark.sparkContext.broadcast(followers(codes, model))
 
     @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series, units: pd.Series, codes: pd.Series) -> pd.Series:
-        out, table = [], known.value
-        for text, names, own in zip(texts, units, codes):
-            extra = {} if names is None else {u: np.asarray(i, np.int32).tobytes() for u, i in zip(names, own)}
-            out.append(np.frombuffer(b"".join([table.get(u) or extra[u] for u in unit.findall(text)]), np.int32))
-        return pd.Series(out, dtype=object)
-
-    return rows.join(tail, "key", "left").select(F.col("id").alias(id_col), encode("text", "units", "codes").alias("ids"))
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        table = WordCodes(model, known.value)
+        for texts in batches:
+            yield pd.Series([np.frombuffer(b"".join(map(table.__getitem__, words(t))), np.int32) for t in texts],
+                            dtype=object)
+
+    return rows.select(F.col("id").alias(id_col), encode("text").alias("ids"))
+
+
+def joined_codes(rows: DataFrame, codes: DataFrame, model: PieceModel) -> DataFrame:
+    """Rows of ``id`` and ``text`` as ``id`` and ``ids``, with the ids of every unit joined to its places."""
+    @F.pandas_udf("array<string>")
+    def split(texts: pd.Series) -> pd.Series:
+        return pd.Series([[u for w in words(t) for u in model.units(" " + w)] for t in texts], dtype=object)
+
+    keyed = rows.withColumn("key", F.sha2("text", 256))
+    found = (keyed.select("key", "text").distinct().select("key", F.posexplode(split("text")).alias("at", "unit"))
+             .join(codes, "unit").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("at", "ids"))).alias("found"))
+             .select("key", F.flatten("found.ids").alias("ids")))
+    return keyed.join(found, "key", "left").select("id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
 
 
 def decoded(ids: Column, model: PieceModel) -> Column:
