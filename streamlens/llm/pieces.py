@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import compress, count
+from operator import add, not_
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
@@ -18,7 +20,7 @@ from streamlens.session import cut_lineage
 
 WORD = re.compile(r"\x20(\x20*[^\x20]*)")  # a word and the spaces before it, but for the first one
 TALLIED_WORDS = 200_000  # distinct words that a task gathers before it passes their units on
-REMEMBERED_WORDS = 2 ** 17  # words of up to 100 characters whose ids a task keeps at hand
+REMEMBERED_WORDS = 2 ** 18  # words of up to 100 characters whose ids a task keeps at hand
 UNITS_PER_TASK = 50_000
 LONG_UNIT = 1_000  # characters; the fold copies its state at every step, so longer units are merged in place
 BITMAP = 2 ** 15  # bits that Spark's bitmap functions keep in one value
@@ -68,14 +70,19 @@ class PieceModel:
         """Every two characters that stand side by side in a piece."""
         return {p[i:i + 2] for p, _, _ in self.pieces for i in range(len(p) - 1)}
 
+    @cached_property
+    def reach(self) -> dict[str, int]:
+        """The length of the longest piece that begins with four given characters."""
+        return {p[:4]: len(p) for p in sorted(self.numbers, key=len) if len(p) > 3}
+
     @cached_property
     def longest(self) -> int:
         return max(len(p) for p, _, _ in self.pieces)
 
     def units(self, word: str) -> list[str]:
         """The word cut wherever no piece holds both neighbours, so that no piece crosses a cut."""
-        joined = self.joined
-        cuts = [0, *[i for i in range(1, len(word)) if word[i - 1:i + 1] not in joined], len(word)]
+        whole = map(self.joined.__contains__, map(add, word, word[1:]))
+        cuts = [0, *compress(count(1), map(not_, whole)), len(word)]
         return [word[i:j] for i, j in zip(cuts, cuts[1:])]
 
     def merge(self, unit: str) -> list[int]:
@@ -104,46 +111,59 @@ def words(text: str) -> list[str]:
 class WordCodes(dict):
     """The ids of words as bytes, found from the pieces that may follow each other.
 
-    ``follows`` has a bitmap of followers for every piece, and one for the start
-    of a unit under the number after the last piece's.
+    ``follows`` is a broadcast: a bitmap of followers for every piece, and one for
+    the start of a unit under the number after the last piece's. Words and units
+    of up to 100 characters are remembered, so many at most.
     """
 
-    def __init__(self, model: PieceModel, follows: dict[tuple[int, int], bytes]):
+    def __init__(self, model: PieceModel, follows: Broadcast):
         super().__init__()
-        self.model, self.follows = model, follows
+        self.model, self.follows, self.paths = model, follows, {}
 
     def __missing__(self, word: str) -> bytes:
-        code = np.array([i for u in self.model.units(" " + word) for i in self.path(u)], np.int32).tobytes()
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        if len(self.paths) >= REMEMBERED_WORDS:
+            self.paths.clear()
+        codes = []
+        for unit in self.model.units(" " + word):
+            code = self.paths.get(unit)
+            if code is None:
+                code = array("i", self.path(unit)).tobytes()
+                if len(unit) <= 100:
+                    self.paths[unit] = code
+            codes.append(code)
+        code = b"".join(codes)
         if len(word) <= 100:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
             self[word] = code
         return code
 
     def path(self, unit: str) -> list[int]:
         """The only way through a unit on which every piece may follow the one before it."""
-        numbers, follows, longest = self.model.numbers, self.follows, self.model.longest
+        model, numbers, reach, follows = self.model, self.model.numbers, self.model.reach, self.follows.value
         if len(unit) == 1 and unit not in numbers:
-            return [self.model.byte_ids[b] for b in unit.encode()]
+            return [model.byte_ids[b] for b in unit.encode()]
         if len(unit) > LONG_UNIT:
-            return self.model.merge(unit)
-        ids, ends, dead = [len(self.model.raw)], [0], set()
-        size = min(longest, len(unit))
-        while ends[-1] < len(unit):
-            at, last = ends[-1], ids[-1]
+            return model.merge(unit)
+        ids, ends, dead = [len(model.raw)], [0], set()
+        at, size = 0, reach.get(unit[:4], 3)
+        while at < len(unit):
+            size = min(size, len(unit) - at)
             while size:
                 i = numbers.get(unit[at:at + size])
                 if i is not None and (at + size, i) not in dead:
-                    bits = follows.get((last, i // BITMAP))
+                    bits = follows.get((ids[-1], i // BITMAP))
                     if bits is not None and bits[i % BITMAP >> 3] >> (i & 7) & 1:
                         break
                 size -= 1
             if size:
-                ids.append(i), ends.append(at + size)
-                size = min(longest, len(unit) - ends[-1])
+                at += size
+                ids.append(i)
+                ends.append(at)
+                size = reach.get(unit[at:at + 4], 3)
             else:  # no piece fits here: go back and try a shorter one before it
                 dead.add((ends.pop(), ids.pop()))
-                size = at - ends[-1] - 1
+                at, size = ends[-1], at - ends[-1] - 1
         return ids[1:]
 
 
@@ -284,14 +304,11 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", tex
     codes = unit_codes(units.repartition(spread, "unit"), model)
     if not model.merges:
         return joined_codes(rows, codes, model).withColumnRenamed("id", id_col)
-    known = spark.sparkContext.broadcast(followers(codes, model))
+    table = WordCodes(model, spark.sparkContext.broadcast(followers(codes, model)))  # filled by each task
 
     @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = WordCodes(model, known.value)
-        for texts in batches:
-            yield pd.Series([np.frombuffer(b"".join(map(table.__getitem__, words(t))), np.int32) for t in texts],
-                            dtype=object)
+    def encode(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.frombuffer(b"".join(map(table.__getitem__, words(t))), np.int32) for t in texts], dtype=object)
 
     return rows.select(F.col("id").alias(id_col), encode("text").alias("ids"))
 
