@@ -20,7 +20,7 @@ from streamlens.session import cut_lineage
 
 WORD = re.compile(r"\x20(\x20*[^\x20]*)")  # a word and the spaces before it, but for the first one
 TALLIED_WORDS = 200_000  # distinct words that a task gathers before it passes their units on
-REMEMBERED_WORDS = 2 ** 18  # words of up to 100 characters whose ids a task keeps at hand
+REMEMBERED_WORDS = 2 ** 16  # words of up to 100 characters whose ids a task keeps at hand
 UNITS_PER_TASK = 50_000
 LONG_UNIT = 1_000  # characters; the fold copies its state at every step, so longer units are merged in place
 BITMAP = 2 ** 15  # bits that Spark's bitmap functions keep in one value
