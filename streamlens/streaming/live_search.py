@@ -10,6 +10,10 @@ log (``flag_late_events``), so any split of the log gives the same counts.
 A micro-batch's notes and outputs depend only on the notes before it and on its
 records, and each is written once per batch. A restart repeats a half-finished
 batch from the same notes, keeps what was already written and adds the rest.
+
+While a micro-batch is worked on, its records lie parsed and without copies in a
+table of their own. Every output reads the columns it needs from there, so large
+micro-batches need neither much memory nor a shuffle of whole records for each output.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ from streamlens.operators.lateness import PARTITION, flag_late_events
 from streamlens.operators.search import explode_keywords, normalize
 from streamlens.operators.text_jobs import tap_line
 from streamlens.settings import CLEANED_SEARCH_TOPIC, SEARCH_TOPIC, TREND_MIN_COUNT, TREND_TOPIC, TREND_WINDOW_MS
-from streamlens.sources.topics import decode_utf8, distinct_records
+from streamlens.sources.topics import RECORD_ID, decode_utf8, distinct_records
 from streamlens.streaming.jobs import (ENRICHED_SCHEMA, EVENT_COLUMNS_FOR_CLEANING, REJECT_SCHEMA, StreamRun,
                                        _start_without_empty_batches, _trigger, enrich_batch)
 from streamlens.streaming.sinks import BatchFolderSink
@@ -74,42 +78,44 @@ def start_search_job(records: DataFrame, publish: Callable[[SearchBatch], None],
     passed a window, its counts are dropped; without it they are kept.
     """
     clock_notes, count_notes = BatchFolderSink(f"{notes}/clocks"), BatchFolderSink(f"{notes}/counts")
-    rejects = BatchFolderSink(quarantine)
+    record_notes, rejects = BatchFolderSink(f"{notes}/records"), BatchFolderSink(quarantine)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # This session is the query's own. Shuffle files would else stay until the JVM collects its garbage.
+        spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
         clocks = clock_notes.read_batch(spark, batch_id - 1, CLOCKS)
-        new = (batch.join(clocks.select(*PARTITION, "last_offset"), PARTITION, "left")
-               .where("last_offset is null or log_offset > last_offset").drop("last_offset")).persist()
-        events = distinct_records(normalize(valid_events(new).select(*EVENT_COLUMNS_FOR_CLEANING))).persist()
-        try:
-            counted = F.col("reason").isNull() & has_query_word("query")
-            read = new.groupBy(*PARTITION).agg(F.max("log_offset").alias("last_offset"),
-                                               F.max(F.when(counted, F.unix_millis("ts"))).alias("clock_ms"))
-            clock_notes.write(clocks.unionByName(read).groupBy(*PARTITION).agg(
-                F.max("last_offset").alias("last_offset"), F.max("clock_ms").alias("clock_ms")), batch_id)
-            changed = None
-            if count_trends:
-                slowest = clocks.where("clock_ms is not null").agg(F.count(F.lit(1)), F.min("clock_ms")).first()
-                all_known = source_partitions is not None and slowest[0] >= source_partitions
-                flagged = flag_late_events(events.select(*PARTITION, "log_offset", "ts", "query"), window_ms,
-                                           materialize=False, clocks=clocks)
-                count_notes.write(add_batch_counts(
-                    count_notes.read_batch(spark, batch_id - 1, COUNTS), flagged.where(~F.col("late")),
-                    slowest[1] - window_ms + 1 if all_known else None), batch_id)
-                changed = count_notes.read_batch(spark, batch_id, COUNTS).where("count > before")
-            rejects.write(distinct_records(rejected_records(new)).drop("topic"), batch_id)
-            publish(SearchBatch(batch_id, new, events, changed))
-            # A restart may repeat this batch, so the notes it started from stay.
-            clock_notes.drop_older(spark, batch_id - 1)
-            count_notes.drop_older(spark, batch_id - 1)
-        finally:
-            events.unpersist()
-            new.unpersist()
-
-    parsed = parse_search_records(records)
-    writer = parsed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    query = _start_without_empty_batches(parsed.sparkSession, _trigger(writer, available_now, processing_time))
+        unread = (distinct_records(batch.repartition(*RECORD_ID))
+                  .join(F.broadcast(clocks.select(*PARTITION, "last_offset")), PARTITION, "left")
+                  .where("last_offset is null or log_offset > last_offset"))
+        parsed = parse_search_records(unread).drop("hint_present", "hint_product_id", "hint_description")
+        record_notes.write(parsed, batch_id)
+        new = record_notes.read_batch(spark, batch_id, parsed.schema)
+        events = normalize(valid_events(new).select(*EVENT_COLUMNS_FOR_CLEANING))
+        counted = F.col("reason").isNull() & has_query_word("query")
+        read = new.groupBy(*PARTITION).agg(F.max("log_offset").alias("last_offset"),
+                                           F.max(F.when(counted, F.unix_millis("ts"))).alias("clock_ms"))
+        clock_notes.write(clocks.unionByName(read).groupBy(*PARTITION).agg(
+            F.max("last_offset").alias("last_offset"), F.max("clock_ms").alias("clock_ms")), batch_id)
+        changed = None
+        if count_trends:
+            slowest = clocks.where("clock_ms is not null").agg(F.count(F.lit(1)), F.min("clock_ms")).first()
+            all_known = source_partitions is not None and slowest[0] >= source_partitions
+            flagged = flag_late_events(events.select(*PARTITION, "log_offset", "ts", "query"), window_ms,
+                                       materialize=False, clocks=clocks)
+            count_notes.write(add_batch_counts(
+                count_notes.read_batch(spark, batch_id - 1, COUNTS), flagged.where(~F.col("late")),
+                slowest[1] - window_ms + 1 if all_known else None), batch_id)
+            changed = count_notes.read_batch(spark, batch_id, COUNTS).where("count > before")
+        rejects.write(rejected_records(new).drop("topic"), batch_id)
+        publish(SearchBatch(batch_id, new, events, changed))
+        record_notes.drop_older(spark, batch_id + 1)
+        # A restart may repeat this batch, so the notes it started from stay.
+        clock_notes.drop_older(spark, batch_id - 1)
+        count_notes.drop_older(spark, batch_id - 1)
+
+    writer = records.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    query = _start_without_empty_batches(records.sparkSession, _trigger(writer, available_now, processing_time))
     return StreamRun(query, quarantine, checkpoint, lambda spark: rejects.read(spark, REJECT_SCHEMA))
 
 
@@ -184,7 +190,7 @@ def start_search_topics(records: DataFrame, catalog: DataFrame | CatalogIndex, o
         written = topics.read_batch(spark, batch.batch_id, TOPIC_RECORDS)
         if kafka:
             written.write.format("kafka").options(**kafka).save()
-        inputs = distinct_records(batch.records.select(*PARTITION, "log_offset", "msg_key", "msg_value")).select(
+        inputs = batch.records.select(
             tap_line(SEARCH_TOPIC, F.col("msg_key"), decode_utf8("msg_value")).alias("line"))
         outputs = written.where(F.col("topic") == CLEANED_SEARCH_TOPIC).select(
             tap_line(CLEANED_SEARCH_TOPIC, decode_utf8("key"), decode_utf8("value")).alias("line"))

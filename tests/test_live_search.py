@@ -141,6 +141,29 @@ def test_both_topics_equal_the_batch_queries_after_a_crash(spark, tmp_path, capt
     assert any(line.startswith("[raw-search-queries]: key, {broken") for line in lines)
 
 
+def bytes_under(folder):
+    return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+
+
+@pytest.fixture
+def long_description(spark, tmp_path):
+    """300 searches that all find one product, described in 6,000 characters."""
+    _files(str(tmp_path), "search_records", [[search(i, "shoes", T0_MS + i) for i in range(300)]])
+    rng = random.Random(4)
+    products(str(tmp_path / "products.parquet"),
+             [("prd-1", "shoes " + " ".join(f"{rng.randrange(10**9):09d}" for _ in range(600)))])
+    return _stream(spark, str(tmp_path), "search_records"), E.products(spark, str(tmp_path))
+
+
+def test_topics_and_taps_take_less_space_than_their_texts(spark, tmp_path, long_description):
+    out = str(tmp_path / "out")
+    run = live_search.start_search_topics(*long_description, out, out + "-ck", 1)
+    run.query.awaitTermination()
+    texts = run.read(spark).agg(F.sum(F.length("value"))).first()[0]
+    assert texts > 1_800_000 and bytes_under(out) < texts / 5
+    assert bytes_under(out + "-ck-notes/records") == 0
+
+
 class CountingLookup(live_search.ProductLookup):
     """Answers differently each time it is asked, by leaving a mark in a folder."""
 
