@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from streamlens.plans import enrich as E
 from streamlens.plans import search as S
 from streamlens.settings import CLEANED_SEARCH_TOPIC, TREND_TOPIC
-from streamlens.streaming import live_search, sinks
+from streamlens.streaming import jobs, live_search, sinks
 from streamlens.streaming.application import start_application
 from tests import model
 from tests.records import T0_MS, products, record, search, write
@@ -164,6 +164,14 @@ def test_topics_and_taps_take_less_space_than_their_texts(spark, tmp_path, long_
     assert bytes_under(out + "-ck-notes/records") == 0
 
 
+def test_enriched_searches_are_read_without_a_shuffle(spark, tmp_path, long_description):
+    out = str(tmp_path / "out")
+    runs = jobs.start_search_enrich(*long_description, out, out + "-bad", out + "-ck")
+    runs["search_enrich"].query.awaitTermination()
+    rows = runs["search_enrich"].read(spark)
+    assert rows.count() == 300 and "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 class CountingLookup(live_search.ProductLookup):
     """Answers differently each time it is asked, by leaving a mark in a folder."""
 
