@@ -13,7 +13,7 @@ from streamlens.plans import enrich as E
 from streamlens.plans import search as S
 from streamlens.settings import CLEANED_SEARCH_TOPIC, TREND_TOPIC
 from streamlens.streaming import jobs, live_search, sinks
-from streamlens.streaming.application import start_application
+from streamlens.streaming.application import start_application, start_search_analytics
 from tests import model
 from tests.records import T0_MS, products, record, search, write
 from tests.test_streams import _files, _stream
@@ -164,6 +164,14 @@ def test_topics_and_taps_take_less_space_than_their_texts(spark, tmp_path, long_
     assert bytes_under(out + "-ck-notes/records") == 0
 
 
+def test_analytics_job_takes_less_space_than_its_texts(spark, tmp_path, long_description):
+    out = str(tmp_path / "out")
+    runs = start_search_analytics(*long_description, out, 1)
+    runs["search_enrich"].query.awaitTermination()
+    texts = runs["search_enrich"].read(spark).agg(F.sum(F.length("value"))).first()[0]
+    assert texts > 1_800_000 and bytes_under(out) < texts / 5
+
+
 def test_enriched_searches_are_read_without_a_shuffle(spark, tmp_path, long_description):
     out = str(tmp_path / "out")
     runs = jobs.start_search_enrich(*long_description, out, out + "-bad", out + "-ck")
