@@ -129,6 +129,18 @@ def test_taps_on_a_stream(spark, tmp_path):
         '[ordersStream]: shop-01, {"order_id": "x"}', '[analyticsStream]: shop-01, {"ORDER_ID": "X"}'])
 
 
+def test_taps_of_text_jobs_are_compressed(spark, tmp_path):
+    # Made-up order records.
+    rows = [record(i, "a long order " * 100, T0_MS + i, key=None, topic="orders") for i in range(50)]
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _files(folder, "order_records", [rows])
+    run = jobs.start_taps(_stream(spark, folder, "order_records"), upper_text, "orders",
+                          "ordersStream", "analyticsStream", out + "/ck", output=out + "/lines")
+    run.query.awaitTermination()
+    sizes = [os.path.getsize(os.path.join(out, "lines", f)) for f in os.listdir(out + "/lines") if f.startswith("part-")]
+    assert run.read(spark).count() == 100 and sum(sizes) < 130_000 / 5
+
+
 def test_live_sketch_estimates_bound_the_counts(spark, sf001, tmp_path):
     from collections import Counter
 
