@@ -21,8 +21,10 @@ from streamlens.session import cut_lineage
 WIDTH = 50
 # Words of the runs whose hashes are the anchors.
 ANCHOR_WORDS = 8
-# Anchors with more distinct strips than this are compared window by window instead.
+# Anchors with more distinct strips than this are compared in blocks of windows instead.
 SHARD_STRIPS = 500
+# Windows of a block, at most.
+BLOCK = 8
 # Tasks that share the documents of one very common window.
 SALTS = 16
 
@@ -85,6 +87,24 @@ def text_strips(encoded: list[bytes], width: int) -> pd.DataFrame:
         "start": start - (np.cumsum(counts) - counts)[text], "windows": stop - start})
 
 
+def strip_blocks(hashes: RunHashes, anchor: int, start: int, windows: int, width: int) -> list[tuple[int, int, int]]:
+    """A strip cut into blocks of up to ``BLOCK`` windows: key, start and number of windows.
+
+    Blocks are cut by where the anchor stands in a window, and a block's key is the hash of
+    the words that all windows of such a block have in common. Equal windows therefore have the same key.
+    """
+    short = min(ANCHOR_WORDS, width)
+    begins = np.arange(start, start + windows)
+    runs = np.arange(start, start + windows + width - short)
+    found = runs[hashes(runs, runs + short).view(np.int64) == anchor]
+    at = found[np.searchsorted(found, begins)]
+    before = (at - begins) // BLOCK * BLOCK
+    first = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (before[1:] != before[:-1])))
+    at, before = at[first], before[first]
+    keys = hashes(at - before, at - np.minimum(before + BLOCK - 1, width - short) + width).view(np.int64)
+    return list(zip(keys.tolist(), begins[first].tolist(), np.diff(np.append(first, windows)).tolist()))
+
+
 class SuffixAutomaton:
     """All runs of the word sequences added so far, as states reached word by word."""
 
@@ -205,14 +225,17 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     at, n = strip["start"], strip["windows"]
                     if strip["apart"]:
                         firsts = np.arange(at, at + n)
-                        keys = hashes(firsts, firsts + width).view(np.int64)
-                        out += [(key, begin, None) for key, begin in zip(keys.tolist(), firsts.tolist())]
+                        windows = hashes(firsts, firsts + width).view(np.int64)
+                        out += [(key, begin, None, windows[begin - at:begin - at + size])
+                                for key, begin, size in strip_blocks(hashes, strip["anchor"], at, n, width)]
                     else:
-                        out.append((strip["anchor"], at, signed[at:at + n + width - 1]))
-                yield pd.DataFrame(out, columns=["anchor", "start", "words"]).assign(id=row.id, version=row.version)
+                        out.append((strip["anchor"], at, signed[at:at + n + width - 1], None))
+                yield pd.DataFrame(out, columns=["anchor", "start", "words", "windows"]).assign(
+                    id=row.id, version=row.version)
 
     pieces = cut_lineage(texts.join(wanted, ["id", "version"]).mapInPandas(
-        words_of, f"id {id_type}, version long, anchor long, start int, words array<long>"), "strip-words")
+        words_of, f"id {id_type}, version long, anchor long, start int, words array<long>, windows array<long>"),
+        "strip-words")
 
     def stream(batches):
         rows = (row for batch in batches for row in zip(*(batch[c] for c in ["anchor", "id", "version", "start", "words"])))
@@ -223,14 +246,28 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     matched = (pieces.where("words is not null").repartition("anchor").sortWithinPartitions("anchor", "id")
                .mapInPandas(stream, f"id {id_type}, version long, begin int, end int"))
 
-    # Anchors with very many strips: every window under its own hash, so equal ones combine before they meet.
+    # Anchors with very many strips: their blocks are treated like strips, under keys that fewer texts share.
+    blocks = pieces.where("windows is not null").select(
+        "id", "version", "anchor", "start", "windows", F.xxhash64("windows").alias("digest"))
+    alike = blocks.groupBy("anchor", "digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    keys = alike.groupBy("anchor").agg(F.count(F.lit(1)).alias("blocks"), F.min("first").alias("least"),
+                                       F.max("last").alias("most")).where("least < most")
+    met = cut_lineage(blocks.join(alike.join(keys.select("anchor", "blocks"), "anchor").drop("last"),
+                                  ["anchor", "digest"]), "shared-blocks")
+    same = met.where("id > first").select(
+        "id", "version", F.col("start").alias("begin"), (F.col("start") + F.size("windows") + (width - 1)).alias("end"))
+
+    # Where blocks differ, every window goes under its own hash, so equal ones combine before they meet.
     # What a window's documents have to know is one row, which goes to all tasks that hold some of them.
-    windows = pieces.where("words is null").withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int"))
-    least = windows.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where(
+    windows = met.where("id = first and blocks > 1").select(
+        "id", "version", "start", F.posexplode("windows").alias("at", "window")).withColumn(
+        "salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int"))
+    least = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where(
         "first < last").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    apart = windows.join(least, ["anchor", "salt"]).where("id > first").select(
-        "id", "version", F.col("start").alias("begin"), (F.col("start") + width).alias("end"))
-    return copies.unionByName(matched).unionByName(apart)
+    apart = windows.join(least, ["window", "salt"]).where("id > first").select(
+        "id", "version", (F.col("start") + F.col("at")).alias("begin"),
+        (F.col("start") + F.col("at") + width).alias("end"))
+    return copies.unionByName(matched).unionByName(same).unionByName(apart)
 
 
 def list_in_blocks(rows, size: int = 10_000):

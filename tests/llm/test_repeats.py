@@ -63,3 +63,23 @@ def test_automaton_finds_maximal_spans():
     automaton.add([5, 6, 7, 1, 2])
     assert automaton.spans([9, 2, 3, 4, 5, 6, 7, 8, 1, 2], 3) == [(1, 7)]
     assert automaton.spans([4, 5, 5, 6], 3) == []  # no run reaches from one sequence into the next
+
+
+def test_blocks_are_few_and_equal_windows_share_a_key():
+    """Near copies of one passage, each with another word changed."""
+    passage, width = np.random.default_rng(7).integers(1, 1 << 63, 92, dtype=np.uint64), 50
+    keys_of, blocks = {}, 0
+    for changed in range(92):
+        words = passage.copy()
+        words[changed] = changed
+        hashes = repeats.RunHashes(words)
+        runs = np.arange(85)
+        least = repeats.running_least(hashes(runs, runs + 8), width - 7).view(np.int64)
+        for anchor in set(least.tolist()):
+            at = np.flatnonzero(least == anchor)
+            for key, start, n in repeats.strip_blocks(hashes, anchor, int(at[0]), len(at), width):
+                blocks += 1
+                for begin in range(start, start + n):
+                    keys_of.setdefault(tuple(words[begin:begin + width]), set()).add(key)
+    assert all(len(keys) == 1 for keys in keys_of.values())
+    assert blocks < 92 * 43 / 4
