@@ -2,28 +2,28 @@
 
 from __future__ import annotations
 
-import re
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import compress, count
-from operator import add, not_
+from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 
 from streamlens.session import cut_lineage
 
-WORD = re.compile(r"\x20(\x20*[^\x20]*)")  # a word and the spaces before it, but for the first one
-TALLIED_WORDS = 200_000  # distinct words that a task gathers before it passes their units on
-REMEMBERED_WORDS = 2 ** 16  # words of up to 100 characters whose ids a task keeps at hand
+TEXTS_AT_ONCE = 200  # texts that a task holds as Python strings
+TALLIED_UNITS = 2 ** 17  # distinct units that a task gathers before it passes them on
+REMEMBERED_UNITS = 2 ** 16  # units of up to 100 characters whose ids a task keeps at hand, and as many older ones
 UNITS_PER_TASK = 50_000
 LONG_UNIT = 1_000  # characters; the fold copies its state at every step, so longer units are merged in place
-BITMAP = 2 ** 15  # bits that Spark's bitmap functions keep in one value
 
 
 @dataclass
@@ -66,9 +66,24 @@ class PieceModel:
         return {p: -s for p, _, s in self.pieces}
 
     @cached_property
-    def joined(self) -> set[str]:
-        """Every two characters that stand side by side in a piece."""
-        return {p[i:i + 2] for p, _, _ in self.pieces for i in range(len(p) - 1)}
+    def alphabet(self) -> np.ndarray:
+        """A number for every character that stands beside another in a piece; 0 for the others and the last entry."""
+        found = sorted({ord(c) for p, _, _ in self.pieces if len(p) > 1 for c in p})
+        numbers = np.zeros(max(found, default=0) + 2, np.int64)
+        numbers[found] = np.arange(1, len(found) + 1)
+        return numbers
+
+    @cached_property
+    def joined(self) -> np.ndarray:
+        """One bit for every two characters of the alphabet: whether they stand side by side in a piece.
+
+        No piece holds a space after another character, so words are apart.
+        """
+        size = int(self.alphabet.max()) + 1
+        bits = np.zeros((size, size), bool)
+        for pair in {p[i:i + 2] for p, _, _ in self.pieces for i in range(len(p) - 1)}:
+            bits[tuple(self.alphabet[[ord(c) for c in pair]])] = pair[1] != " " or pair == "  "
+        return np.packbits(bits, bitorder="little")
 
     @cached_property
     def reach(self) -> dict[str, int]:
@@ -79,11 +94,20 @@ class PieceModel:
     def longest(self) -> int:
         return max(len(p) for p, _, _ in self.pieces)
 
-    def units(self, word: str) -> list[str]:
-        """The word cut wherever no piece holds both neighbours, so that no piece crosses a cut."""
-        whole = map(self.joined.__contains__, map(add, word, word[1:]))
-        cuts = [0, *compress(count(1), map(not_, whole)), len(word)]
-        return [word[i:j] for i, j in zip(cuts, cuts[1:])]
+    def units(self, text: str) -> list[str]:
+        """A marked text cut wherever no piece holds both neighbours, so that no piece crosses a cut."""
+        if not text:
+            return []
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        numbers = self.alphabet.take(codes, mode="clip")
+        pairs = numbers[:-1] * (int(self.alphabet.max()) + 1) + numbers[1:]
+        whole = self.joined.take(pairs >> 3) >> (pairs & 7).astype(np.uint8) & 1
+        places = np.arange(len(codes))
+        places[1:] += np.cumsum(whole == 0)
+        gap = next(c for c in map(chr, count()) if c not in text)
+        spaced = np.full(places[-1] + 1, ord(gap), np.uint32)
+        spaced[places] = codes
+        return spaced.tobytes().decode("utf-32-le").split(gap)
 
     def merge(self, unit: str) -> list[int]:
         """The ids of a long unit of a BPE model: the rule of ``merged``, with marks that change in place."""
@@ -103,39 +127,27 @@ class PieceModel:
         return [self.numbers[unit[i:j]] for i, j in zip(ends, ends[1:])]
 
 
-def words(text: str) -> list[str]:
-    """The words of a marked text, each without the first of the spaces before it."""
-    return WORD.findall(text) if "  " in text else text.split(" ")[1:]
-
-
-class WordCodes(dict):
-    """The ids of words as bytes, found from the pieces that may follow each other.
+class UnitCodes(dict):
+    """The ids of units as bytes, found from the pieces that may follow each other.
 
-    ``follows`` is a broadcast: a bitmap of followers for every piece, and one for
-    the start of a unit under the number after the last piece's. Words and units
-    of up to 100 characters are remembered, so many at most.
+    ``follows`` is a broadcast: the followers of every piece, and those of the
+    start of a unit under the number after the last piece's. A limited number of
+    units is remembered; those not asked for since the last limit go first.
     """
 
     def __init__(self, model: PieceModel, follows: Broadcast):
         super().__init__()
-        self.model, self.follows, self.paths = model, follows, {}
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        if len(self.paths) >= REMEMBERED_WORDS:
-            self.paths.clear()
-        codes = []
-        for unit in self.model.units(" " + word):
-            code = self.paths.get(unit)
-            if code is None:
-                code = array("i", self.path(unit)).tobytes()
-                if len(unit) <= 100:
-                    self.paths[unit] = code
-            codes.append(code)
-        code = b"".join(codes)
-        if len(word) <= 100:
-            self[word] = code
+        self.model, self.follows, self.older = model, follows, {}
+
+    def __missing__(self, unit: str) -> bytes:
+        code = self.older.get(unit)
+        if code is None:
+            code = array("i", self.path(unit)).tobytes()
+        if len(unit) <= 100:
+            if len(self) >= REMEMBERED_UNITS:
+                self.older = dict(self)
+                self.clear()
+            self[unit] = code
         return code
 
     def path(self, unit: str) -> list[int]:
@@ -151,10 +163,8 @@ class WordCodes(dict):
             size = min(size, len(unit) - at)
             while size:
                 i = numbers.get(unit[at:at + size])
-                if i is not None and (at + size, i) not in dead:
-                    bits = follows.get((ids[-1], i // BITMAP))
-                    if bits is not None and bits[i % BITMAP >> 3] >> (i & 7) & 1:
-                        break
+                if i is not None and chr(i) in follows.get(ids[-1], "") and (at + size, i) not in dead:
+                    break
                 size -= 1
             if size:
                 at += size
@@ -253,18 +263,17 @@ def marked(text: Column) -> Column:
     return F.when(text == "", text).otherwise(F.concat(F.lit(" "), text))
 
 
-def followers(codes: DataFrame, model: PieceModel) -> dict[tuple[int, int], bytes]:
+def followers(codes: DataFrame, model: PieceModel) -> dict[int, str]:
     """Which pieces stand after each piece, or at the start of a unit, in the given ``ids``.
 
-    The size is bounded by the model, whatever the corpus: one bit for every
-    two pieces, 128 MB for 32,000 of them.
+    The ids of the followers are the characters of a string, so every two
+    pieces that meet take two bytes. Their number is bounded by the model.
     """
     chain = F.concat(F.array(F.lit(len(model.raw))), "ids")
     pairs = codes.select(F.explode(F.arrays_zip(
-        F.slice(chain, 1, F.size("ids")).alias("left"), F.col("ids").alias("right"))).alias("p")).select("p.*").distinct()
-    bitmaps = pairs.groupBy("left", F.floor(F.col("right") / BITMAP).cast("int").alias("part")).agg(
-        F.bitmap_construct_agg((F.col("right") % BITMAP).cast("long")).alias("bits"))
-    return {(r.left, r.part): bytes(r.bits) for r in bitmaps.collect()}
+        F.slice(chain, 1, F.size("ids")).alias("left"), F.col("ids").alias("right"))).alias("p")).select("p.*")
+    found = pairs.distinct().groupBy("left").agg(F.collect_list("right").alias("right"))
+    return {r.left: "".join(map(chr, r.right)) for r in found.collect()}
 
 
 def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -284,40 +293,51 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", tex
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), marked(F.col(text_col)).alias("text"))
 
-    def gather(batches):
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[str] = set()
 
         def found():
-            return pd.DataFrame({"unit": list({
-                u for w in seen for u in model.units(" " + w) if not model.merges or len(u) <= LONG_UNIT})}, dtype=object)
+            return pa.RecordBatch.from_arrays([pa.array(
+                [u for u in seen if not model.merges or len(u) <= LONG_UNIT], pa.string())], ["unit"])
 
-        for batch in batches:
-            for text in batch["text"]:
-                seen.update(words(text))
-                if len(seen) > TALLIED_WORDS:
+        for batch in few_at_once(batches):
+            for text in batch["text"].to_pylist():
+                seen.update(model.units(text))
+                if len(seen) > TALLIED_UNITS:
                     yield found()
                     seen.clear()
         yield found()
 
-    units = cut_lineage(rows.select("text").mapInPandas(gather, "unit string").distinct(), "units")
+    units = cut_lineage(rows.select("text").mapInArrow(gather, "unit string").distinct(), "units")
     spread = max(spark.sparkContext.defaultParallelism, units.count() // UNITS_PER_TASK)
     codes = unit_codes(units.repartition(spread, "unit"), model)
     if not model.merges:
         return joined_codes(rows, codes, model).withColumnRenamed("id", id_col)
-    table = WordCodes(model, spark.sparkContext.broadcast(followers(codes, model)))  # filled by each task
+    table = UnitCodes(model, spark.sparkContext.broadcast(followers(codes, model)))  # filled by each task
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.frombuffer(b"".join(map(table.__getitem__, words(t))), np.int32) for t in texts], dtype=object)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in few_at_once(batches):
+            found = [b"".join(map(table.__getitem__, model.units(t))) for t in batch["text"].to_pylist()]
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+            yield pa.RecordBatch.from_arrays([batch["id"], ids], ["id", "ids"])
 
-    return rows.select(F.col("id").alias(id_col), encode("text").alias("ids"))
+    return rows.mapInArrow(encode, StructType([
+        rows.schema["id"], StructField("ids", ArrayType(IntegerType()))])).withColumnRenamed("id", id_col)
+
+
+def few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that few texts are in memory as Python strings."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
 
 
 def joined_codes(rows: DataFrame, codes: DataFrame, model: PieceModel) -> DataFrame:
     """Rows of ``id`` and ``text`` as ``id`` and ``ids``, with the ids of every unit joined to its places."""
     @F.pandas_udf("array<string>")
     def split(texts: pd.Series) -> pd.Series:
-        return pd.Series([[u for w in words(t) for u in model.units(" " + w)] for t in texts], dtype=object)
+        return pd.Series([model.units(t) for t in texts], dtype=object)
 
     keyed = rows.withColumn("key", F.sha2("text", 256))
     found = (keyed.select("key", "text").distinct().select("key", F.posexplode(split("text")).alias("at", "unit"))
@@ -327,12 +347,10 @@ def joined_codes(rows: DataFrame, codes: DataFrame, model: PieceModel) -> DataFr
 
 
 def decoded(ids: Column, model: PieceModel) -> Column:
-    """The text of an array of piece ids; null for null, bytes that are no UTF-8 as replacement characters."""
-    raw = np.array(model.raw, dtype=object)
+    """The text of an array of piece ids; null for null, bytes that are no UTF-8 as replacement characters.
 
-    @F.pandas_udf("string")
-    def decode(batch: pd.Series) -> pd.Series:
-        return pd.Series([None if i is None else b"".join(raw[np.asarray(i, np.int64)]).decode("utf-8", "replace")
-                          .removeprefix(" ") for i in batch], dtype=object)
-
-    return decode(ids)
+    The bytes of the pieces are joined as characters of ISO-8859-1, which has one for every byte.
+    """
+    pieces = F.split(F.lit("▁".join(raw.decode("latin-1") for raw in model.raw)), "▁")
+    joined = F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), "")
+    return F.regexp_replace(F.make_valid_utf8(F.encode(joined, "ISO-8859-1").cast("string")), "^ ", "")
