@@ -163,10 +163,11 @@ def match_queries(queries: DataFrame, catalog: DataFrame | CatalogIndex,
                                index.word_index(long_only=False))
 
     best = _best(by_subset.unionByName(by_long_product).unionByName(by_long_query))
-    described = best.join(index.descriptions(), "product_id", "left")
-    return per_query.select("query").join(described, "query", "left").select(
-        "query", "product_id", "description",
-        F.coalesce("shared", F.lit(0)).cast("int").alias("shared_words"))
+    matched = best.join(index.descriptions(), "product_id", "left").select(
+        "query", "product_id", "description", F.col("shared").alias("shared_words"))
+    # A query with a catalog word finds a product, so those without one are all that is left.
+    unmatched = per_query.where(F.size("words") == 0).select("query", F.lit(0).alias("shared_words"))
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 class ProductLookup:

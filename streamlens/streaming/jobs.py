@@ -165,10 +165,17 @@ EVENT_COLUMNS_FOR_CLEANING = ["topic", "partition_id", "log_offset", "msg_key",
                               "payload_ts", "query"]
 
 
-def enrich_batch(events: DataFrame, catalog) -> DataFrame:
-    """Enrich one micro-batch of cleaned events against the catalog (table or CatalogIndex)."""
-    match = match_queries(events, catalog, materialize=False).select(
+def enrich_batch(events: DataFrame, catalog, matches: BatchFolderSink, batch_id: int) -> DataFrame:
+    """Enrich one micro-batch of cleaned events against the catalog (table or CatalogIndex).
+
+    The product of each distinct query is first written to ``matches``: the join
+    counts these rows before it uses them, and would else match all queries twice.
+    The caller drops them when the enriched events are written.
+    """
+    found = match_queries(events, catalog, materialize=False).select(
         "query", "product_id", F.col("description").alias("product_description"))
+    matches.write(found, batch_id)
+    match = matches.read_batch(events.sparkSession, batch_id, found.schema)
     enriched = join_checked(events, match, "query", "left")
     return enriched.select(
         "partition_id", "log_offset", "msg_key", "ts", "user_id", "query", "product_id",
@@ -222,10 +229,14 @@ def start_search_enrich(records: DataFrame, catalog: DataFrame, output: str, qua
     same query, two outputs).
     """
     from streamlens.streaming.live_search import start_search_job
-    out_sink = BatchFolderSink(output)
+    out_sink, matches = BatchFolderSink(output), BatchFolderSink(f"{checkpoint}-notes/matches")
     index = catalog if isinstance(catalog, CatalogIndex) else CatalogIndex(catalog)
-    run = start_search_job(records, lambda batch: out_sink.write(enrich_batch(batch.events, index), batch.batch_id),
-                           f"{checkpoint}-notes", checkpoint, quarantine, count_trends=False,
+
+    def publish(batch) -> None:
+        out_sink.write(enrich_batch(batch.events, index, matches, batch.batch_id), batch.batch_id)
+        matches.drop_older(batch.events.sparkSession, batch.batch_id + 1)
+
+    run = start_search_job(records, publish, f"{checkpoint}-notes", checkpoint, quarantine, count_trends=False,
                            available_now=available_now, processing_time=processing_time)
     return {
         "search_enrich": StreamRun(run.query, output, checkpoint, lambda spark: out_sink.read(spark, ENRICHED_SCHEMA)),

@@ -177,16 +177,18 @@ def start_search_topics(records: DataFrame, catalog: DataFrame | CatalogIndex, o
     ``output``/quarantine.
     """
     topics, taps = BatchFolderSink(f"{output}/topics"), BatchFolderSink(f"{output}/taps", "text")
+    matches = BatchFolderSink(f"{checkpoint}-notes/matches")
     index = catalog if isinstance(catalog, CatalogIndex) else CatalogIndex(catalog)
 
     def publish(batch: SearchBatch) -> None:
         spark = batch.events.sparkSession
-        searches = enrich_batch(batch.events, index).select(
+        searches = enrich_batch(batch.events, index, matches, batch.batch_id).select(
             F.lit(CLEANED_SEARCH_TOPIC).alias("topic"), F.encode("msg_key", "UTF-8").alias("key"),
             F.encode("msg_value", "UTF-8").alias("value"))
         trends = _windowed(_increments(batch.changed, min_count), window_ms).select(
             F.lit(TREND_TOPIC).alias("topic"), "key", "value")
         topics.write(searches.unionByName(trends), batch.batch_id)
+        matches.drop_older(spark, batch.batch_id + 1)
         written = topics.read_batch(spark, batch.batch_id, TOPIC_RECORDS)
         if kafka:
             written.write.format("kafka").options(**kafka).save()

@@ -180,6 +180,32 @@ def test_enriched_searches_are_read_without_a_shuffle(spark, tmp_path, long_desc
     assert rows.count() == 300 and "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_queries_of_a_batch_are_matched_once(spark, tmp_path, monkeypatch):
+    rows = [search(i, q, T0_MS + i) for i, q in enumerate(["Shoes", "hat", "shoes", "red shoes", "!!"])]
+    _files(str(tmp_path), "search_records", [rows])
+    products(str(tmp_path / "products.parquet"), [("prd-1", "shoes")])
+    matched, match = spark.sparkContext.accumulator(0), jobs.match_queries
+
+    def counted(batches):
+        for batch in batches:
+            matched.add(len(batch))
+            yield batch
+
+    def match_and_count(*args, **how):
+        found = match(*args, **how)
+        return found.mapInPandas(counted, found.schema)
+
+    monkeypatch.setattr(jobs, "match_queries", match_and_count)
+    out = str(tmp_path / "out")
+    runs = jobs.start_search_enrich(_stream(spark, str(tmp_path), "search_records"), E.products(spark, str(tmp_path)),
+                                    out, out + "-bad", out + "-ck")
+    runs["search_enrich"].query.awaitTermination()
+    assert rows_of(runs["search_enrich"].read(spark).select("log_offset", "product_id")) == [
+        (0, "prd-1"), (1, None), (2, "prd-1"), (3, "prd-1")]
+    assert matched.value == 3
+    assert bytes_under(out + "-ck-notes/matches") == 0
+
+
 class CountingLookup(live_search.ProductLookup):
     """Answers differently each time it is asked, by leaving a mark in a folder."""
 

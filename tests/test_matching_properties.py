@@ -32,3 +32,15 @@ def test_match_equals_brute_force(spark, queries, descriptions, limit):
         best = model.best_product(q, catalog)
         want[q] = best if best else (None, 0)
     assert got == want
+
+
+def test_queries_are_read_once(spark, tmp_path):
+    rows = [("red shoes",), ("lamp",), ("hat",), ("hat",), ("",), (None,)]
+    spark.createDataFrame(rows, "query string").write.parquet(str(tmp_path / "queries"))
+    products = spark.createDataFrame([("prd-2", "Red shoes"), ("prd-1", "Shoes"), ("prd-3", None), ("prd-4", "Lamp")],
+                                     "product_id string, description string")
+    found = enrich.match_queries(spark.read.parquet(str(tmp_path / "queries")), products, materialize=False)
+    assert sorted(map(tuple, found.collect())) == [
+        ("", None, None, 0), ("hat", None, None, 0), ("lamp", "prd-4", "Lamp", 1), ("red shoes", "prd-2", "Red shoes", 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan parquet [query#") == 1
