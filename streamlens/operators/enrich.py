search_topics_stream: spread the matching of queries over tasks again

Symptom: Since queries without a product come from a union instead of a join, one task matched all queries of a micro-batch.
Evidence: On 80 MB of search records that task took 9.4 s of run time, for 28,000 distinct queries; Spark merged the small shuffle below each branch of the union by its bytes alone.
Fix: The join is back, and null queries, which never had a result, are dropped before the distinct. Both sides of the join then have the same filters and share one read and one shuffle of the queries.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3454 -> 2030 s, shuffle 2.22 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 5.04 GB, longest task 79 -> 40 s, peak JVM execution memory of a task 766 -> 733 MB; at 6 GB of input CPU 19512 -> 14647 s, shuffle 13.18 -> 13.10 GB, spill 0.00 -> 0.00 GB, read 34.46 -> 32.38 GB, longest task 120 -> 120 s, peak JVM execution memory of a task 1552 -> 1552 MB; with hot keys, at 1 GB of input CPU 2858 -> 2577 s, shuffle 2.22 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 5.05 GB, longest task 47 -> 70 s, peak JVM execution memory of a task 733 -> 766 MB.

@@ -143,7 +143,8 @@ def match_queries(queries: DataFrame, catalog: DataFrame | CatalogIndex,
     per-query word sets, read by four branches, are written once.
     """
     index = catalog if isinstance(catalog, CatalogIndex) else CatalogIndex(catalog, max_broadcast_rows)
-    distinct = queries.select("query").distinct()
+    # Joins look for null keys on one side only; without nulls both sides share one read of the queries.
+    distinct = queries.select("query").where("query is not null").distinct()
     # Each distinct query with its words that occur in the catalog (sorted;
     # empty when none do).
     query_words = distinct.select("query", F.explode(F.split("query", " ")).alias("word"))
@@ -163,11 +164,10 @@ def match_queries(queries: DataFrame, catalog: DataFrame | CatalogIndex,
                                index.word_index(long_only=False))
 
     best = _best(by_subset.unionByName(by_long_product).unionByName(by_long_query))
-    matched = best.join(index.descriptions(), "product_id", "left").select(
-        "query", "product_id", "description", F.col("shared").alias("shared_words"))
-    # A query with a catalog word finds a product, so those without one are all that is left.
-    unmatched = per_query.where(F.size("words") == 0).select("query", F.lit(0).alias("shared_words"))
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    described = best.join(index.descriptions(), "product_id", "left")
+    return per_query.select("query").join(described, "query", "left").select(
+        "query", "product_id", "description",
+        F.coalesce("shared", F.lit(0)).cast("int").alias("shared_words"))
 
 
 class ProductLookup:

@@ -40,7 +40,10 @@ def test_queries_are_read_once(spark, tmp_path):
     products = spark.createDataFrame([("prd-2", "Red shoes"), ("prd-1", "Shoes"), ("prd-3", None), ("prd-4", "Lamp")],
                                      "product_id string, description string")
     found = enrich.match_queries(spark.read.parquet(str(tmp_path / "queries")), products, materialize=False)
+    described = found.select("query", "product_id", "description")
+    assert len(described.collect()) == 4
     assert sorted(map(tuple, found.collect())) == [
         ("", None, None, 0), ("hat", None, None, 0), ("lamp", "prd-4", "Lamp", 1), ("red shoes", "prd-2", "Red shoes", 2)]
-    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-    assert plan.count("FileScan parquet [query#") == 1
+    for df in (found, described):
+        plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert plan.count("FileScan parquet [query#") == 1
