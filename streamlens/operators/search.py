search_enrich_stream: clean the queries of a micro-batch once

Symptom: Each output of a live search job cleaned all queries again, and products were looked up twice.
Evidence: The table of parsed records held raw queries. On 80 MB of search records three stages read it and cleaned 1.6 million queries only to find the distinct ones, for 12 to 24 CPU seconds each, and the final join cleaned them once more.
Fix: Queries are cleaned when records are parsed, and the table holds the cleaned ones. It has a new folder, so a batch that was half finished before an upgrade is parsed again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1803 -> 1687 s, shuffle 1.65 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.37 GB, longest task 37 -> 40 s, peak JVM execution memory of a task 766 -> 733 MB; at 6 GB of input CPU 13012 -> 9332 s, shuffle 9.84 -> 9.76 GB, spill 0.00 -> 0.00 GB, read 22.77 -> 21.18 GB, longest task 90 -> 73 s, peak JVM execution memory of a task 783 -> 783 MB; with hot keys, at 1 GB of input CPU 2390 -> 1618 s, shuffle 1.65 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.37 GB, longest task 58 -> 49 s, peak JVM execution memory of a task 733 -> 733 MB.

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from streamlens.functions.text import clean_query, has_query_word
 
 
-def normalize(events: DataFrame, query_col: str = "query") -> DataFrame:
+def normalize(events: DataFrame, query_col: str = "query", keep_empty: bool = False) -> DataFrame:
     """Clean each event's query and drop events whose cleaned query is empty.
 
     The emptiness test runs on the raw text (a query cleans to something iff
     it holds an ASCII letter or digit), so rows are dropped before the
     cleaning expression runs and the filter is not duplicated by pushdown.
+    With ``keep_empty`` these events stay, with a null query.
     """
+    if keep_empty:
+        return events.withColumn(query_col, F.when(has_query_word(query_col), clean_query(query_col)))
     return (events.where(has_query_word(query_col))
             .withColumn(query_col, clean_query(query_col)))
 

@@ -11,8 +11,8 @@ A micro-batch's notes and outputs depend only on the notes before it and on its
 records, and each is written once per batch. A restart repeats a half-finished
 batch from the same notes, keeps what was already written and adds the rest.
 
-While a micro-batch is worked on, its records lie parsed and without copies in a
-table of their own. Every output reads the columns it needs from there, so large
+While a micro-batch is worked on, its records lie parsed, without copies and with
+cleaned queries in a table of their own. Every output reads the columns it needs from there, so large
 micro-batches need neither much memory nor a shuffle of whole records for each output.
 """
 
@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.codecs import long_bytes, search_event_json, windowed_key
-from streamlens.functions.text import has_query_word
 from streamlens.operators.enrich import CatalogIndex, NoProductLookup, ProductLookup, lookup_products
 from streamlens.operators.ingest import parse_search_records, rejected_records, valid_events
 from streamlens.operators.joins import join_checked
@@ -78,7 +77,7 @@ def start_search_job(records: DataFrame, publish: Callable[[SearchBatch], None],
     passed a window, its counts are dropped; without it they are kept.
     """
     clock_notes, count_notes = BatchFolderSink(f"{notes}/clocks"), BatchFolderSink(f"{notes}/counts")
-    record_notes, rejects = BatchFolderSink(f"{notes}/records"), BatchFolderSink(quarantine)
+    record_notes, rejects = BatchFolderSink(f"{notes}/cleaned-records"), BatchFolderSink(quarantine)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -88,11 +87,12 @@ def start_search_job(records: DataFrame, publish: Callable[[SearchBatch], None],
         unread = (distinct_records(batch.repartition(*RECORD_ID))
                   .join(F.broadcast(clocks.select(*PARTITION, "last_offset")), PARTITION, "left")
                   .where("last_offset is null or log_offset > last_offset"))
-        parsed = parse_search_records(unread).drop("hint_present", "hint_product_id", "hint_description")
+        parsed = normalize(parse_search_records(unread).drop("hint_present", "hint_product_id", "hint_description"),
+                           keep_empty=True)
         record_notes.write(parsed, batch_id)
         new = record_notes.read_batch(spark, batch_id, parsed.schema)
-        events = normalize(valid_events(new).select(*EVENT_COLUMNS_FOR_CLEANING))
-        counted = F.col("reason").isNull() & has_query_word("query")
+        events = valid_events(new).select(*EVENT_COLUMNS_FOR_CLEANING).where("query is not null")
+        counted = F.col("reason").isNull() & F.col("query").isNotNull()
         read = new.groupBy(*PARTITION).agg(F.max("log_offset").alias("last_offset"),
                                            F.max(F.when(counted, F.unix_millis("ts"))).alias("clock_ms"))
         clock_notes.write(clocks.unionByName(read).groupBy(*PARTITION).agg(

@@ -161,7 +161,7 @@ def test_topics_and_taps_take_less_space_than_their_texts(spark, tmp_path, long_
     run.query.awaitTermination()
     texts = run.read(spark).agg(F.sum(F.length("value"))).first()[0]
     assert texts > 1_800_000 and bytes_under(out) < texts / 5
-    assert bytes_under(out + "-ck-notes/records") == 0
+    assert os.path.isdir(out + "-ck-notes/cleaned-records") and bytes_under(out + "-ck-notes/cleaned-records") == 0
 
 
 def test_analytics_job_takes_less_space_than_its_texts(spark, tmp_path, long_description):
@@ -180,6 +180,23 @@ def test_enriched_searches_are_read_without_a_shuffle(spark, tmp_path, long_desc
     assert rows.count() == 300 and "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_outputs_read_queries_that_are_already_clean(spark, tmp_path):
+    queries = ["Red  SHOES!", "?!", "", None, "hat hat"]
+    _files(str(tmp_path), "search_records", [[search(i, q, T0_MS + i) for i, q in enumerate(queries)] +
+                                             [record(5, "{broken", T0_MS), record(6, None, T0_MS)]])
+    seen, out = [], str(tmp_path / "out")
+
+    def publish(batch):
+        seen.append((rows_of(batch.events.select("log_offset", "query")), batch.records.count(),
+                     batch.events._jdf.queryExecution().optimizedPlan().toString()))
+
+    live_search.start_search_job(_stream(spark, str(tmp_path), "search_records"), publish, out + "-notes", out + "-ck",
+                                 out + "-bad").query.awaitTermination()
+    [(events, n_records, plan)] = seen
+    assert events == [(0, "red shoes"), (4, "hat")] and n_records == 7
+    assert "regexp_replace" not in plan
+
+
 def test_queries_of_a_batch_are_matched_once(spark, tmp_path, monkeypatch):
     rows = [search(i, q, T0_MS + i) for i, q in enumerate(["Shoes", "hat", "shoes", "red shoes", "!!"])]
     _files(str(tmp_path), "search_records", [rows])
